@@ -8,6 +8,7 @@ their order, and the partition key of the written table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,11 @@ _L, _I, _F, _D, _S, _DT, _TS = (T.LongType(), T.IntegerType(), T.FloatType(),
 
 @dataclass(frozen=True)
 class DatasetSpec:
+    """``columns`` maps each output column to a feed field name, or to a
+    function building its expression (evaluated when a load is planned)."""
+
     name: str
-    columns: tuple[tuple[str, Column], ...]
+    columns: tuple[tuple[str, str | Callable[[], Column]], ...]
     schema: T.StructType
     lineage_first: str = "ingestion_date"
     partition_by: tuple[str, ...] = ()
@@ -38,52 +42,48 @@ _AUDIT = (("ingestion_date", _TS), ("data_source", _S))
 _AUDIT_REVERSED = (("data_source", _S), ("ingestion_date", _TS))
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
-
-
 SPECS: dict[str, DatasetSpec] = {
     "circuits": DatasetSpec(
         "circuits",
-        (("circuit_id", _c("circuitId")), ("circuit_ref", _c("circuitRef")),
-         ("name", _c("name")), ("location", _c("location")), ("country", _c("country")),
-         ("latitude", _c("lat")), ("longitude", _c("lng")), ("altitude", _c("alt"))),
+        (("circuit_id", "circuitId"), ("circuit_ref", "circuitRef"),
+         ("name", "name"), ("location", "location"), ("country", "country"),
+         ("latitude", "lat"), ("longitude", "lng"), ("altitude", "alt")),
         _schema(("circuit_id", _L), ("circuit_ref", _S), ("name", _S), ("location", _S),
                 ("country", _S), ("latitude", _D), ("longitude", _D), ("altitude", _I),
                 *_AUDIT_REVERSED),
         lineage_first="data_source"),
     "races": DatasetSpec(
         "races",
-        (("race_id", _c("raceId")), ("round", _c("round")), ("circuit_id", _c("circuitId")),
-         ("name", _c("name")), ("race_timestamp", race_timestamp("date", "time")),
-         ("race_year", _c("year"))),
+        (("race_id", "raceId"), ("round", "round"), ("circuit_id", "circuitId"),
+         ("name", "name"), ("race_timestamp", lambda: race_timestamp("date", "time")),
+         ("race_year", "year")),
         _schema(("race_id", _L), ("round", _I), ("circuit_id", _L), ("name", _S),
                 ("race_timestamp", _TS), *_AUDIT, ("race_year", _I)),
         partition_by=("race_year",)),
     "constructors": DatasetSpec(
         "constructors",
-        (("constructor_id", _c("constructorId")), ("constructor_ref", _c("constructorRef")),
-         ("name", _c("name")), ("nationality", _c("nationality"))),
+        (("constructor_id", "constructorId"), ("constructor_ref", "constructorRef"),
+         ("name", "name"), ("nationality", "nationality")),
         _schema(("constructor_id", _L), ("constructor_ref", _S), ("name", _S),
                 ("nationality", _S), *_AUDIT)),
     "drivers": DatasetSpec(
         "drivers",
-        (("driver_id", _c("driverId")), ("driver_ref", _c("driverRef")),
-         ("number", _c("number")), ("code", _c("code")),
-         ("name", full_name("name.forename", "name.surname")),
-         ("dob", _c("dob")), ("nationality", _c("nationality"))),
+        (("driver_id", "driverId"), ("driver_ref", "driverRef"),
+         ("number", "number"), ("code", "code"),
+         ("name", lambda: full_name("name.forename", "name.surname")),
+         ("dob", "dob"), ("nationality", "nationality")),
         _schema(("driver_id", _L), ("driver_ref", _S), ("number", _I), ("code", _S),
                 ("name", _S), ("dob", _DT), ("nationality", _S), *_AUDIT)),
     "results": DatasetSpec(
         "results",
-        (("result_id", _c("resultId")), ("driver_id", _c("driverId")),
-         ("constructor_id", _c("constructorId")), ("number", _c("number")),
-         ("grid", _c("grid")), ("position", _c("position")),
-         ("position_text", _c("positionText")), ("position_order", _c("positionOrder")),
-         ("points", _c("points")), ("laps", _c("laps")), ("time", _c("time")),
-         ("milliseconds", _c("milliseconds")), ("fastest_lap", _c("fastestLap")),
-         ("rank", _c("rank")), ("fastest_lap_time", _c("fastestLapTime")),
-         ("fastest_lap_speed", _c("fastestLapSpeed")), ("race_id", _c("raceId"))),
+        (("result_id", "resultId"), ("driver_id", "driverId"),
+         ("constructor_id", "constructorId"), ("number", "number"),
+         ("grid", "grid"), ("position", "position"),
+         ("position_text", "positionText"), ("position_order", "positionOrder"),
+         ("points", "points"), ("laps", "laps"), ("time", "time"),
+         ("milliseconds", "milliseconds"), ("fastest_lap", "fastestLap"),
+         ("rank", "rank"), ("fastest_lap_time", "fastestLapTime"),
+         ("fastest_lap_speed", "fastestLapSpeed"), ("race_id", "raceId")),
         _schema(("result_id", _L), ("driver_id", _L), ("constructor_id", _L), ("number", _I),
                 ("grid", _I), ("position", _I), ("position_text", _S), ("position_order", _I),
                 ("points", _F), ("laps", _I), ("time", _S), ("milliseconds", _F),
@@ -92,24 +92,24 @@ SPECS: dict[str, DatasetSpec] = {
         partition_by=("race_id",)),
     "pit_stops": DatasetSpec(
         "pit_stops",
-        (("race_id", _c("raceId")), ("driver_id", _c("driverId")), ("stop", _c("stop")),
-         ("lap", _c("lap")), ("time", _c("time")), ("duration", _c("duration")),
-         ("milliseconds", _c("milliseconds"))),
+        (("race_id", "raceId"), ("driver_id", "driverId"), ("stop", "stop"),
+         ("lap", "lap"), ("time", "time"), ("duration", "duration"),
+         ("milliseconds", "milliseconds")),
         _schema(("race_id", _L), ("driver_id", _L), ("stop", _S), ("lap", _I), ("time", _S),
                 ("duration", _S), ("milliseconds", _I), *_AUDIT)),
     "lap_times": DatasetSpec(
         "lap_times",
-        (("race_id", _c("raceId")), ("driver_id", _c("driverId")), ("lap", _c("lap")),
-         ("position", _c("position")), ("time", _c("time")),
-         ("milliseconds", _c("milliseconds"))),
+        (("race_id", "raceId"), ("driver_id", "driverId"), ("lap", "lap"),
+         ("position", "position"), ("time", "time"),
+         ("milliseconds", "milliseconds")),
         _schema(("race_id", _L), ("driver_id", _L), ("lap", _I), ("position", _I),
                 ("time", _S), ("milliseconds", _I), *_AUDIT)),
     "qualifying": DatasetSpec(
         "qualifying",
-        (("qualify_id", _c("qualifyId")), ("race_id", _c("raceId")),
-         ("driver_id", _c("driverId")), ("constructor_id", _c("constructorId")),
-         ("number", _c("number")), ("position", _c("position")), ("q1", _c("q1")),
-         ("q2", _c("q2")), ("q3", _c("q3"))),
+        (("qualify_id", "qualifyId"), ("race_id", "raceId"),
+         ("driver_id", "driverId"), ("constructor_id", "constructorId"),
+         ("number", "number"), ("position", "position"), ("q1", "q1"),
+         ("q2", "q2"), ("q3", "q3")),
         _schema(("qualify_id", _L), ("race_id", _L), ("driver_id", _L),
                 ("constructor_id", _L), ("number", _I), ("position", _I), ("q1", _S),
                 ("q2", _S), ("q3", _S), *_AUDIT)),
@@ -126,7 +126,7 @@ def to_processed(name: str, raw: DataFrame, data_source: str = "",
     dropped, merged or deduplicated.
     """
     spec = SPECS[name]
-    exprs = {out: expr for out, expr in spec.columns}
+    exprs = {out: F.col(src) if isinstance(src, str) else src() for out, src in spec.columns}
     exprs["ingestion_date"] = load_time_column(load_time)
     exprs["data_source"] = F.lit(data_source)
     return raw.select(*[exprs[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
