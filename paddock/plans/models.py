@@ -34,3 +34,93 @@ SELECT ra.year AS race_year, CAST(count(*) AS BIGINT) AS n,
 FROM (SELECT DISTINCT * FROM results) r JOIN races ra ON r.raceId = ra.raceId
 WHERE r.grid > 0 GROUP BY ra.year
 """
+
+
+def _entries_with_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One row per unique result of a known race, with pre-race features.
+
+    grid (pit-lane starts as the back of the grid), qualifying position,
+    points the driver scored earlier in the same season, the driver's total
+    of the previous season and the share of its entries that scored, the
+    share of all entries that scored in the previous season (how generous
+    the era's points system is), and the field size of the race. History
+    windows hold one driver-season.
+    """
+    from pyspark.sql import Window
+    results = feed_table(spark, feed_dir, "results", once=True)
+    races = races_table(spark, feed_dir).select("race_id", "race_year", "race_date")
+    quali = (feed_table(spark, feed_dir, "qualifying", once=True)
+             .groupBy("race_id", "driver_id").agg(F.min("position").alias("quali_position")))
+    rows = (results.join(races, "race_id", "inner")
+            .join(quali, ["race_id", "driver_id"], "left"))
+    season_so_far = (Window.partitionBy("driver_id", "race_year")
+                     .orderBy(F.col("race_date").asc_nulls_last(), "race_id")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    scored = (F.coalesce(F.col("points"), F.lit(0.0)) > 0).cast("double")
+    season_totals = (rows.groupBy("driver_id", "race_year")
+                     .agg(F.sum("points").alias("_season_points"),
+                          F.avg(scored).alias("_driver_rate"))
+                     .select("driver_id", (F.col("race_year") + 1).alias("race_year"),
+                             F.col("_season_points").alias("prev_season_points"),
+                             F.col("_driver_rate").alias("prev_season_driver_rate")))
+    field = rows.groupBy("race_id").agg(F.count(F.lit(1)).cast("double").alias("field_size"))
+    # The share of entries that scored in the previous season: how generous
+    # the points system of the era is, known before the season starts.
+    scoring_rate = (rows.groupBy("race_year")
+                    .agg(F.avg(scored).alias("_rate"))
+                    .select((F.col("race_year") + 1).alias("race_year"),
+                            F.col("_rate").alias("prev_season_scoring_rate")))
+    back = F.lit(40.0)
+    return (rows.join(season_totals, ["driver_id", "race_year"], "left")
+            .join(scoring_rate, "race_year", "left")
+            .join(field, "race_id", "left")
+            .select("result_id", "race_id", "driver_id", "race_year",
+                    F.when(F.col("grid") > 0, F.col("grid").cast("double")).otherwise(back)
+                    .alias("grid_slot"),
+                    F.coalesce(F.col("quali_position").cast("double"), back)
+                    .alias("quali_slot"),
+                    F.coalesce(F.sum("points").over(season_so_far), F.lit(0.0))
+                    .cast("double").alias("season_points_before"),
+                    F.coalesce(F.col("prev_season_points"), F.lit(0.0)).cast("double")
+                    .alias("prev_season_points"),
+                    F.coalesce(F.col("prev_season_scoring_rate"), F.lit(0.5))
+                    .alias("prev_season_scoring_rate"),
+                    F.coalesce(F.col("prev_season_driver_rate"), F.lit(0.5))
+                    .alias("prev_season_driver_rate"),
+                    "field_size",
+                    (F.coalesce(F.col("points"), F.lit(0.0)) > 0).cast("double").alias("label")))
+
+
+FEATURES = ("grid_slot", "quali_slot", "season_points_before", "prev_season_points",
+            "prev_season_scoring_rate", "prev_season_driver_rate", "field_size")
+
+
+def points_finish_classifier(spark: SparkSession, feed_dir: str,
+                             held_out_seasons: int = 5) -> DataFrame:
+    """Train a logistic regression on earlier seasons; score the latest ones.
+
+    Seasons before the last ``held_out_seasons`` train the model (MLlib's
+    distributed optimiser); every entry of the held-out seasons is scored.
+    Output: one row per held-out entry with its label, probability of
+    scoring points and 0/1 prediction.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    entries = _entries_with_features(spark, feed_dir)
+    last = entries.agg(F.max("race_year")).scalar()
+    cutoff = last - held_out_seasons
+    train = entries.where(F.col("race_year") <= cutoff)
+    test = entries.where(F.col("race_year") > cutoff)
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)])
+    model = pipeline.fit(train)
+    scored = model.transform(test)
+    return scored.select("result_id", "race_id", "driver_id", "race_year", *FEATURES,
+                         F.col("label").cast("int").alias("scored_points"),
+                         vector_to_array("probability")[1].alias("probability"),
+                         F.col("prediction").cast("int").alias("predicted"))
