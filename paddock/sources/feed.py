@@ -48,6 +48,15 @@ def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).json(path)
 
 
+def scan_json_nested(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON Lines whose objects nest another object, read as a struct column.
+
+    Members are then addressed as ``col("name.forename")``; a missing inner
+    key reads as NULL.
+    """
+    return scan_json_lines(spark, path, schema)
+
+
 def scan_json_multiline(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Each file is one JSON document; a top-level array gives a row per element.
 
@@ -57,6 +66,22 @@ def scan_json_multiline(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def scan_json_multiline_split(spark: SparkSession, pattern: str,
+                              schema: T.StructType) -> DataFrame:
+    """Many multi-line JSON files matched by a glob, read as one table."""
+    return scan_json_multiline(spark, pattern, schema)
+
+
+def scan_parquet_partitioned(spark: SparkSession, path: str, predicate,
+                             schema: T.StructType | None = None) -> DataFrame:
+    """A partitioned Parquet table filtered on its partition column.
+
+    The predicate on the folder-name column becomes a partition filter, so
+    only the matching folders are listed and read.
+    """
+    return scan_parquet(spark, path, schema).where(predicate)
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A Parquet table; with a schema, partition columns get the stated type."""
     reader = spark.read
@@ -106,7 +131,7 @@ def read_raw(spark: SparkSession, root: str, name: str, layout: str = "parquet")
         return scan_csv_split(spark, path, schema)
     if spec.reader == "json_lines":
         return scan_json_lines(spark, path, schema)
-    return scan_json_multiline(spark, path, schema)
+    return scan_json_multiline_split(spark, path, schema)
 
 
 @dataclass(frozen=True)
