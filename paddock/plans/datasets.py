@@ -81,7 +81,8 @@ SPECS: dict[str, DatasetSpec] = {
          ("grid", "grid"), ("position", "position"),
          ("position_text", "positionText"), ("position_order", "positionOrder"),
          ("points", "points"), ("laps", "laps"), ("time", "time"),
-         ("milliseconds", "milliseconds"), ("fastest_lap", "fastestLap"),
+         ("milliseconds", lambda: F.coalesce(F.col("milliseconds"), F.col("miliseconds"))),
+         ("fastest_lap", "fastestLap"),
          ("rank", "rank"), ("fastest_lap_time", "fastestLapTime"),
          ("fastest_lap_speed", "fastestLapSpeed"), ("race_id", "raceId")),
         _schema(("result_id", _L), ("driver_id", _L), ("constructor_id", _L), ("number", _I),

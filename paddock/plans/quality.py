@@ -41,25 +41,34 @@ RESULTS_KEYED_COLUMNS = (
     ("fastestLapSpeed", "fastest_lap_speed"), ("statusId", "status_id"))
 
 
-def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-                 check_name: str) -> DataFrame:
-    """Child rows (copies counted) whose id is NULL or missing from the parent.
-
-    A left anti join against the parent's distinct ids: a NULL child id
-    never matches, so it is counted. The parent side is a dimension's id
-    column only; Spark broadcasts it when its measured size allows.
+def orphan_counts(child: DataFrame, checks: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Orphan rows of one child table for several references, in one scan.
+
+    Each check is (child column, parent table, parent id column, check name).
+    The child is scanned once: it is left-joined to each parent's distinct
+    ids (a dimension-sized side that Spark broadcasts when its measured size
+    allows), and a row whose id is NULL or unmatched counts for that check.
+    Copies of child rows count as delivered.
     """
-    ids = parent.select(F.col(parent_col).alias("_pid")).distinct()
-    missing = child.select(child_col).join(ids, F.col(child_col) == F.col("_pid"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
-        F.lit(check_name).alias("check_name"), "orphan_rows")
+    rows = child.select(*{c for c, _, _, _ in checks})
+    counts = []
+    for i, (child_col, parent, parent_col, name) in enumerate(checks):
+        ids = (parent.select(F.col(parent_col).alias(f"_pid{i}")).distinct()
+               .withColumn(f"_hit{i}", F.lit(True)))
+        rows = rows.join(ids, F.col(child_col) == F.col(f"_pid{i}"), "left")
+        counts.append(F.count_if(F.col(f"_hit{i}").isNull()).alias(f"_n{i}"))
+    totals = rows.agg(*counts)
+    pairs = ", ".join(f"'{name}', _n{i}" for i, (_, _, _, name) in enumerate(checks))
+    return totals.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, orphan_rows)")
 
 
 def referential_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per reference check with its number of orphan rows."""
     feed = Feed(spark, feed_dir)
-    parts = [orphan_count(feed.table(c), cc, feed.table(p), pc, f"{c}.{cc}")
-             for c, cc, p, pc in REFERENCE_CHECKS]
+    by_child: dict[str, list] = {}
+    for c, cc, p, pc in REFERENCE_CHECKS:
+        by_child.setdefault(c, []).append((cc, feed.table(p), pc, f"{c}.{cc}"))
+    parts = [orphan_counts(feed.table(child), checks) for child, checks in by_child.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -36,7 +36,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("number", _I), ("grid", _I), ("position", _I), ("positionText", _S),
         ("positionOrder", _I), ("points", _F), ("laps", _I), ("time", _S),
         ("milliseconds", _F), ("fastestLap", _I), ("rank", _I),
-        ("fastestLapTime", _S), ("fastestLapSpeed", _F), ("statusId", _L)),
+        ("fastestLapTime", _S), ("fastestLapSpeed", _F), ("statusId", _L),
+        # Some deliveries spell the race time key "miliseconds"; both are read
+        # and the first non-NULL is kept.
+        ("miliseconds", _F)),
     "pit_stops": _struct(
         ("raceId", _L), ("driverId", _L), ("stop", _S), ("lap", _I), ("time", _S),
         ("duration", _S), ("milliseconds", _I)),

@@ -135,3 +135,14 @@ def test_ingest_all_and_full_refresh(spark, scratch):
     # so the inner joins repeat it four times.
     assert full["race_results"] == 5
     assert full["driver_standings"] == 2 and full["constructor_standings"] == 2
+
+
+def test_results_accept_either_spelling_of_milliseconds(spark, scratch):
+    lake = _lake(scratch)
+    _write(f"{lake.raw}/results.json",
+           '{"resultId":5,"raceId":10,"driverId":1,"constructorId":1,"positionOrder":1,'
+           '"miliseconds":5400500.0}\n'
+           '{"resultId":6,"raceId":10,"driverId":1,"constructorId":1,"positionOrder":2,'
+           '"milliseconds":5400900.0}\n')
+    got = {r.result_id: r.milliseconds for r in ingest.ingest_results(spark, lake).collect()}
+    assert got == {5: 5400500.0, 6: 5400900.0}
