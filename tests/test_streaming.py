@@ -59,7 +59,7 @@ def test_pit_stop_counts_and_live_standings(spark, scratch):
 
     def win(result_id, race_id, driver_id):
         return (result_id, race_id, driver_id, 1, 44, 1, 1, "1", 1, 25.0, 50, "\\N", None,
-                None, None, "\\N", None, 1)
+                None, None, "\\N", None, 1, None)
 
     races = spark.createDataFrame(
         [(100, 2020, 1, 1, "A", None, None, "u"), (101, 2021, 1, 1, "B", None, None, "u")],
