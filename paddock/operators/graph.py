@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import ensure_reliable_checkpoints
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's state in the checkpoint folder (reliable)."""
+    ensure_reliable_checkpoints(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

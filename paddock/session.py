@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_reliable_checkpoints(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the cluster's checkpoint root.
+
+    ``spark.checkpoint.dir`` set when the application starts already does
+    this; a value set later in the session only reaches the SQL settings,
+    so it is handed to the SparkContext here.
+    """
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
