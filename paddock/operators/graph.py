@@ -1,11 +1,10 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Both algorithms avoid materialising all pairs within a group: connected
-components propagate labels through group memberships (driver -> group ->
-driver), and the finished-ahead score pushes score mass through ordered
-suffix sums within each race. Each round's state is checkpointed to the
-cluster's checkpoint folder so lineage stays short and a lost executor only
-recomputes one round.
+Both algorithms avoid materialising all pairs within a group: components link
+each member of a group to its smallest member, and the finished-ahead score
+pushes score mass through ordered suffix sums within each race. Each step's
+state is written to the cluster's checkpoint folder, so lineage stays short
+and a lost executor only recomputes one step.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.scratch import ScratchTables
 from paddock.session import ensure_reliable_checkpoints
 
 
@@ -22,34 +22,70 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def min_label_components(memberships: DataFrame, node: str, group: list[str],
-                         max_rounds: int = 100) -> DataFrame:
-    """Connected components of nodes linked by sharing a group.
+def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """Smallest reachable id of every node that has a smaller one to reach.
+
+    ``edges`` holds undirected links between comparable ids; rows with a NULL
+    end and self-links say nothing and are ignored. Returns (node,
+    component_id) for each linked node except the smallest of its component,
+    which, like unlinked nodes, is its own component: left-join the result and
+    fall back to the node itself.
 
-    ``memberships`` has one row per (node, group...) membership. Returns
-    (node, component_id) where component_id is the smallest node id reachable.
-    Each round: groups take the minimum label of their members, nodes take
-    the minimum label of their groups, then labels jump to their label's
-    label (pointer jumping), which shortens long chains quickly.
+    Alternates large-star and small-star steps: every node sends its larger
+    neighbours, then its smaller ones, to the smallest node it knows. The edge
+    set shrinks to one star per component in a number of steps logarithmic in
+    the longest chain; the loop ends when a step changes nothing. Minima are
+    pre-aggregated before each shuffle, so a node with very many links is one
+    row there, and adaptive execution splits its side of the join.
     """
-    m = _cut(memberships.select(node, *group).distinct())
-    labels = _cut(m.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        group_min = m.join(labels, node).groupBy(*group).agg(F.min("label").alias("glabel"))
-        via_groups = (m.join(group_min, group).groupBy(node)
-                      .agg(F.min("glabel").alias("via")))
-        stepped = (labels.join(via_groups, node, "left")
-                   .select(node, F.least("label", F.coalesce("via", "label")).alias("label")))
-        hop = stepped.select(F.col(node).alias("_n"), F.col("label").alias("_l2"))
-        jumped = (stepped.join(hop, stepped["label"] == hop["_n"], "left")
-                  .select(node, F.least("label", F.coalesce("_l2", "label")).alias("label")))
-        new_labels = _cut(jumped)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), node)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+    scratch = ScratchTables(edges.sparkSession, "components")
+    ends = edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
+    current = scratch.replace(
+        ends.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .distinct(), "edges")
+    state = _edge_state(current)
+    while state[0]:
+        current = scratch.replace(_small_star(_large_star(current)), "edges")
+        previous, state = state, _edge_state(current)
+        if state == previous:
             break
-    return labels.withColumnRenamed("label", "component_id")
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component_id"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node it knows."""
+    both = edges.select("u", "v").unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    upward = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+    return upward.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return lowest.select("u", F.col("m").alias("v")).unionAll(moved).distinct()
+
+
+def _edge_state(edges: DataFrame) -> tuple:
+    """A count and order-free digests that tell two edge sets apart."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                           F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
+def shared_group_components(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
+    """Connected components of nodes linked by sharing a group.
+
+    ``memberships`` has one row per (node, group...) membership. Returns one
+    row per node with component_id, the smallest node id reachable. Each group
+    links its members to its smallest member: as many links as members.
+    """
+    lowest = memberships.groupBy(*group).agg(F.min(node).alias("_lowest"))
+    links = memberships.join(lowest, group).select(F.col(node).alias("a"), F.col("_lowest").alias("b"))
+    found = connected_components(links)
+    nodes = memberships.select(node).distinct()
+    return (nodes.join(found, nodes[node] == found["node"], "left")
+            .select(nodes[node], F.coalesce("component_id", nodes[node]).alias("component_id")))
 
 
 def finished_ahead_scores(classified: DataFrame, damping: float = 0.85, tol: float = 1e-12,

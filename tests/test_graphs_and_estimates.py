@@ -1,8 +1,11 @@
 """Graph scores against brute-force versions, and sketch estimates against exact values."""
 
+import random
+
 import numpy as np
 import pytest
 
+from paddock.operators.graph import connected_components
 from paddock.plans import estimates, graphs, racing
 from tests import oracle
 
@@ -40,6 +43,19 @@ def test_teammate_components_match_union_find(spark, sf_mid):
     assert got == expected
 
 
+def test_a_long_shuffled_chain_is_one_component(spark):
+    ids = list(range(300))
+    random.Random(5).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(1000, 1001), (7, 7), (None, 3)],
+                                  "a long, b long")
+    got = {r.node: r.component_id for r in connected_components(links).collect()}
+    assert got == {**{i: 0 for i in range(1, 300)}, 1001: 1000}
+
+
+def test_no_links_give_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_head_to_head_rank_matches_power_iteration(spark, sf_small):
     rows = [r for r in _unique_results(sf_small) if r[4] is not None]
     nodes = sorted({r[2] for r in rows})
