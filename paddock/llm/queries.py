@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, language, quality, simhash
+from paddock.llm import (bpe, embedding_dedup, language, mixing, neighbours, quality, simhash,
+                         warc)
 from paddock.llm.batches import held_out
+from paddock.session import new_scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +59,28 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     grouped = simhash.near_duplicates(docs)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                           "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and group of every embedding."""
+    return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back from them."""
+    archives = new_scratch_path(spark, "warc")
+    written = warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_archives(written, archives).select(
+        F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix with source weights 1, 2, 3 takes of every document."""
+    return mixing.mix(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "positions")

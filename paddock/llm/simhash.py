@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.llm.batches import sums, text_of, utf8, with_columns, words
+from paddock.llm.tiles import spanning, tiled
 from paddock.operators.graph import connected_components
 from paddock.scratch import ScratchTables
 
 SEED = 42
-TILE = 512
 # For each byte, its eight bits moved to the lowest bit of eight byte lanes.
 LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
 
@@ -121,8 +121,7 @@ def links(prints: DataFrame, radius: int = 3) -> DataFrame:
     ``prints`` has one row per distinct ``fingerprint`` with the ``id`` that
     stands for it. With radius + 3 blocks of bits, any two fingerprints within
     the radius agree on three blocks; each choice of three blocks is a bucket
-    key. A bucket beyond the tile size is cut into tiles, and every two tiles
-    meet in one row, so no task holds a whole large bucket.
+    key.
     """
     blocks = radius + 3
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -133,13 +132,7 @@ def links(prints: DataFrame, radius: int = 3) -> DataFrame:
                      for i, m in enumerate(signed)])
     spread = prints.select("fingerprint", "id", F.explode(keys).alias("key")).select(
         "fingerprint", "id", F.xxhash64("key.choice", "key.bits").alias("key"))
-    crowded = (spread.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-               .withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int")))
-    tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.struct(
-        F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high")))
-    members = (spread.join(crowded, "key").withColumn("tile", tile)
-               .select("key", F.explode(meets).alias("meet"), "fingerprint", "id"))
+    members = tiled(spread, "key", F.xxhash64("fingerprint"))
     tiles = (members.groupBy("key", "meet")
              .agg(F.collect_list("fingerprint").alias("fingerprints"), F.collect_list("id").alias("ids"))
              .where(F.size("ids") > 1).select("fingerprints", "ids"))
@@ -157,20 +150,6 @@ def links(prints: DataFrame, radius: int = 3) -> DataFrame:
     return tiles.mapInArrow(compare, "a long, b long").distinct()
 
 
-def spanning(a: np.ndarray, b: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """As few links as connect the same items: each item and the smallest index it reaches."""
-    label = np.arange(n)
-    while True:
-        before = label.copy()
-        low = np.minimum(label[a], label[b])
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        label = label[label]
-        if (label == before).all():
-            moved = np.flatnonzero(label != np.arange(n))
-            return label[moved], moved
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                     radius: int = 3) -> DataFrame:
     """The documents with ``fingerprint`` and ``component_id``.
