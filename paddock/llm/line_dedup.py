@@ -1,6 +1,6 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words. Words are ordered by rarity over the whole
+A line is the set of its words, as spaces separate them. Words are ordered by rarity over the whole
 corpus, so two sets with a Jaccard similarity of at least the threshold share
 a word among the rarest few of each, their prefixes. Lines meet on those words
 only, and most pairs fall to bounds from their lengths, from the place of the
@@ -23,9 +23,9 @@ PLACE = ["_k", "_h", "_n"]
 
 
 def _words(line: Column) -> Column:
-    """Hashes of the line's distinct words; blanks are the space and 0x09 to 0x0D."""
-    parts = F.split(F.translate(line, "\t\x0b\x0c\r", "    "), " ", -1)
-    return F.array_distinct(F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.xxhash64(w)))
+    """Hashes of the line's distinct words."""
+    hashes = F.transform(F.split(line, " ", -1), lambda w: F.xxhash64(w))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def _rarity(lines: DataFrame) -> DataFrame:
     """One row, one array: how common the words of each hash bucket are, on a fine log scale."""
-    word = F.explode(F.split(F.translate("line", "\t\x0b\x0c\r", "    "), " ", -1))
+    word = F.explode(F.split("line", " ", -1))
     counts = (lines.select(word.alias("w")).where("w <> ''")
               .groupBy(F.pmod(F.xxhash64("w"), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
     every = lines.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
@@ -56,6 +56,19 @@ def _enough(shared: Column, sizes: Column, threshold: float) -> Column:
     return shared * (1 + threshold) >= sizes * threshold - 1e-9
 
 
+def _may_match(threshold: float) -> Column:
+    """Whether postings a and b share a word and pass the bounds.
+
+    From the shared word on, either set has only so many words left to share;
+    and each word that only one set has turns at most one bit of the parities.
+    """
+    sizes = F.col("a.size") + F.col("b.size")
+    reach = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    return ((F.col("a.word") == F.col("b.word")) & _enough(reach, sizes, threshold)
+            & _enough((sizes - differ) / 2, sizes, threshold))
+
+
 def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.posexplode("prefix").alias("at", "word")).drop("prefix")
 
@@ -77,38 +90,34 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function(
         "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))))
     prefix = F.slice("words", 1, (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))
-    sets = scratch.keep(ordered.where(size > 0).select(
+    sets = scratch.keep(ordered.select(
         *PLACE, F.xxhash64("words").alias("set"), size.alias("size"), parity.alias("parity"),
-        prefix.alias("prefix")), "sets")
+        prefix.alias("prefix")), "sets").where("size > 0")
 
-    first = scratch.keep(sets.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first")), "first")
+    same = [F.any_value(c).alias(c) for c in ("size", "parity", "prefix")]
+    first = scratch.keep(sets.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first"), *same), "first")
     # Sets with a possible partner: a light join over prefixes alone.
-    light = _postings(sets.select("set", "size", "parity", "prefix")).distinct()
+    light = _postings(first.drop("first"))
     a, b = light.alias("a"), light.alias("b")
-    sizes = F.col("a.size") + F.col("b.size")
-    reach = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    possible = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set"))
-                      & _enough(reach, sizes, threshold) & _enough((sizes - differ) / 2, sizes, threshold),
-                      "left_semi").select("set").distinct()
-    likely = scratch.keep(first.join(possible, "set").select("set", "first.*"), "likely")
+    possible = (a.join(b, (F.col("a.set") != F.col("b.set")) & _may_match(threshold), "left_semi")
+                .select("set").distinct())
+    likely = scratch.keep(first.join(possible, "set").select("set", "first.*", "size", "parity"), "likely")
     # Their words in full, and the similarity itself.
     full = (lines.join(broadcast_if_small(likely, SMALL), PLACE)
-            .select("set", F.struct(*PLACE).alias("first"), _words(F.col("line")).alias("words"),
-                    levels.alias("levels"))
-            .select("set", "first", _ordered(F.col("words"), F.col("levels")).alias("words"))
-            .select("*", F.slice("words", 1, (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")).alias("prefix")))
+            .select("set", F.struct(*PLACE).alias("first"), "size", "parity",
+                    _words(F.col("line")).alias("words"), levels.alias("levels"))
+            .select("set", "first", "size", "parity", _ordered(F.col("words"), F.col("levels")).alias("words"))
+            .withColumn("prefix", prefix))
     full = _postings(scratch.keep(full, "full"))
     a, b = full.alias("a"), full.alias("b")
-    sizes = F.size("a.words") + F.size("b.words")
-    reach = F.least(F.size("a.words") - F.col("a.at"), F.size("b.words") - F.col("b.at"))
     shared = F.size(F.array_intersect("a.words", "b.words"))
-    matched = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.first") > F.col("b.first"))
-                     & _enough(reach, sizes, threshold) & _enough(shared, sizes, threshold),
-                     "left_semi").select("set").distinct()
-    originals = first.join(matched, "set", "left_anti")
+    matched = (a.join(b, (F.col("a.first") > F.col("b.first")) & _may_match(threshold)
+                      & _enough(shared, F.col("a.size") + F.col("b.size"), threshold), "left_semi")
+               .select("set").distinct())
+    originals = first.select("set", "first").join(matched, "set", "left_anti")
     placed = sets.select(*PLACE, "set").join(originals, "set", "left")
-    return placed.where(F.col("first").isNull() | (F.struct(*PLACE) != F.col("first"))).select(*PLACE)
+    repeated = F.col("first").isNull() | (F.struct(*PLACE) != F.col("first"))
+    return scratch.keep(placed.where(repeated).select(*PLACE), "repeated")
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -119,8 +128,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     Rows equal in key and text count as one document and are treated alike. A
     column named lines_removed is replaced.
     """
-    gone = (repeated_lines(docs, key, text, threshold).groupBy("_k", "_h")
-            .agg(F.collect_set("_n").alias("_gone")))
+    repeated = repeated_lines(docs, key, text, threshold)
+    gone = repeated.groupBy("_k", "_h").agg(F.collect_set("_n").alias("_gone"))
+    if repeated.count() <= SMALL:  # then so are its arrays together
+        gone = F.broadcast(gone)
     lines = F.split(text, "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
     rest = F.array_join(F.transform(F.array_sort(left), lambda i: F.get(lines, i)), "\n")

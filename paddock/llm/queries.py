@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (bpe, embedding_dedup, language, mixing, neighbours, quality, simhash,
-                         warc)
+from paddock.llm import (bpe, embedding_dedup, language, line_dedup, mixing, neighbours, quality,
+                         simhash, warc)
 from paddock.llm.batches import held_out
 from paddock.session import new_scratch_path
 
@@ -84,3 +84,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3 takes of every document."""
     return mixing.mix(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "positions")
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return line_dedup.without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -152,20 +152,24 @@ def links(prints: DataFrame, radius: int = 3) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                     radius: int = 3) -> DataFrame:
-    """The documents with ``fingerprint`` and ``component_id``.
+    """The documents with ``fingerprint``, ``component_id`` and ``kept``.
 
     component_id is the smallest key reachable over fingerprints that differ
-    in at most ``radius`` bits. Texts without words share fingerprint 0. Rows
-    without a key link nothing; they join the component of their fingerprint,
-    or have none if no row with a key shares it. Columns of these two names
-    are replaced; all others stay.
+    in at most ``radius`` bits; kept marks one row of each component, which has
+    that key. Texts without words share fingerprint 0. Rows without a key link
+    nothing: they join the component of their fingerprint, or have none and
+    stay if no row with a key shares it. Columns of these names are replaced.
     """
     scratch = ScratchTables(docs.sparkSession, "simhash")
-    marked = scratch.keep(with_fingerprints(docs, shingle, text), "documents")
+    marked = scratch.keep(with_fingerprints(docs.drop("component_id", "kept"), shingle, text)
+                          .withColumn("_row", F.monotonically_increasing_id()), "documents")
     prints = scratch.keep(marked.where(F.col(key).isNotNull()).groupBy("fingerprint")
-                          .agg(F.min(key).cast("long").alias("id")), "fingerprints")
-    found = connected_components(links(prints, radius))
+                          .agg(F.min(F.struct(F.col(key).cast("long").alias("id"), "_row")).alias("first"))
+                          .select("fingerprint", "first.*"), "fingerprints")
+    found = connected_components(links(prints.select("fingerprint", "id"), radius))
     classes = (prints.join(found, prints["id"] == found["node"], "left")
-               .select(F.col("fingerprint").alias("_print"), F.coalesce("component_id", "id").alias("component_id")))
-    rows = marked.drop("component_id")
-    return rows.join(classes, rows["fingerprint"] == classes["_print"], "left").drop("_print")
+               .select(F.col("fingerprint").alias("_print"), F.coalesce("component_id", "id").alias("component_id"),
+                       F.when(F.col("component_id").isNull(), F.col("_row")).alias("_first")))
+    joined = marked.join(classes, marked["fingerprint"] == classes["_print"], "left")
+    kept = F.col("_print").isNull() | F.coalesce(F.col("_row") == F.col("_first"), F.lit(False))
+    return joined.withColumn("kept", kept).drop("_print", "_row", "_first")
