@@ -9,10 +9,10 @@ takes to meet an old pre-token boundary again, and updates the sums above.
 from __future__ import annotations
 
 import base64
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -22,8 +22,8 @@ from paddock.llm.batches import text_of, with_columns
 
 # How byte-level vocabularies cut text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF = 64
-MEMO_WORDS = 1_000_000
+LEAF = 16
+MEMO = 500_000
 
 
 class Counter:
@@ -36,35 +36,62 @@ class Counter:
         self.cut = regex.compile(PATTERN).findall
         self.memo: dict[str, int] = {}
 
-    def count(self, parts: list[str]) -> np.ndarray:
-        """The number of tokens of each pre-token."""
-        coded = pa.array(parts, pa.string()).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.memo) > MEMO_WORDS:
+    def count(self, parts: list[str]) -> list[int]:
+        """The number of tokens of each text that begins and ends between pre-tokens."""
+        if len(self.memo) > MEMO:
             self.memo = {}
-        new = [p for p in distinct if p not in self.memo]
-        self.memo.update(zip(new, map(len, self.encoding.encode_ordinary_batch(new, num_threads=1))))
-        return np.array([self.memo[p] for p in distinct], np.int64)[coded.indices.to_numpy()]
+        known = self.memo
+        new = [p for p in parts if p not in known]
+        if new:
+            known.update(zip(new, map(len, map(self.encoding.encode_ordinary, new))))
+        return [known[p] for p in parts]
+
+    def chunks(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each text in chunks of whole pre-tokens: their lengths in characters and in tokens.
+
+        A space between two other characters always begins a pre-token, so
+        texts are cut there and equal chunks are counted once. Texts with other
+        spaces are cut into single pre-tokens.
+        """
+        parts = pc.split_pattern(texts, " ")
+        flat = parts.flatten()
+        coded = flat.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        tokens = np.array(self.count([" " + p for p in distinct]), np.int64)[coded.indices.to_numpy()]
+        odd = np.array([not p or p[0].isspace() or p[-1].isspace() for p in distinct], bool)[coded.indices.to_numpy()]
+        sizes = pc.utf8_length(flat).to_numpy().astype(np.int64) + 1
+        ends = np.concatenate([[0], np.cumsum(parts.value_lengths().to_numpy().astype(np.int64))])
+        out = []
+        for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+            if odd[a:b].any():
+                single = self.cut(texts[i].as_py())
+                out.append((np.array([len(p) for p in single], np.int64), np.array(self.count(single), np.int64)))
+            else:
+                size, count = sizes[a:b].copy(), tokens[a:b].copy()
+                size[0] -= 1  # nothing stands before the first chunk
+                count[0] = self.count([flat[a].as_py()])[0]
+                out.append((size, count))
+        return out
 
 
 class TokenTree:
     """One document's leaves, and the sums of characters and tokens above them."""
 
-    def __init__(self, counter: Counter, text: str, parts: list[str], counts: np.ndarray):
+    def __init__(self, counter: Counter, text: str, sizes: np.ndarray, counts: np.ndarray):
         self.counter = counter
         self.encoded = 0
-        self._build(text, parts, counts)
+        self._build(text, sizes, counts)
 
-    def _build(self, text: str, parts: list[str], counts: np.ndarray) -> None:
-        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        firsts = np.arange(0, max(1, len(parts)), LEAF)
+    def _build(self, text: str, sizes: np.ndarray, counts: np.ndarray) -> None:
+        ends = np.cumsum(sizes)
+        firsts = np.arange(0, max(1, len(sizes)), LEAF)
         cuts = [0, *ends[firsts[1:] - 1].tolist(), len(text)]
         self.leaves = [text[a:b] for a, b in zip(cuts, cuts[1:])]
         self.base = 1 << (len(self.leaves) - 1).bit_length()
         self.sums = np.zeros((2 * self.base, 2), np.int64)
         here = self.sums[self.base:self.base + len(self.leaves)]
         here[:, 0] = np.diff(cuts)
-        here[:, 1] = np.add.reduceat(counts, firsts) if len(parts) else 0
+        here[:, 1] = np.add.reduceat(counts, firsts) if len(sizes) else 0
         level = self.base
         while level > 1:
             self.sums[level // 2:level] = self.sums[level:2 * level:2] + self.sums[level + 1:2 * level:2]
@@ -124,14 +151,13 @@ class TokenTree:
             new += self.leaves[follower]
             last = follower
         parts = parts[:int(np.searchsorted(ends, len(new))) + 1] if parts and new else []
-        counts = self.counter.count(parts)
+        tokens = sum(self.counter.count(parts))
         self.encoded += len(parts)
         for leaf in range(begin, last + 1):
-            self._set(leaf, new if leaf == begin else "", int(counts.sum()) if leaf == begin else 0)
+            self._set(leaf, new if leaf == begin else "", tokens if leaf == begin else 0)
         if len(parts) > 8 * LEAF:  # the leaf has outgrown the others
             text = self.text()
-            parts = self.counter.cut(text)
-            self._build(text, parts, self.counter.count(parts))
+            self._build(text, *self.counter.chunks(pa.array([text]))[0])
 
 
 _loaded: dict[str, Counter] = {}
@@ -158,14 +184,12 @@ def count_through_edits(docs: DataFrame, ranks: str, text: str = "text", edits:
         counter = load(ranks)
 
         def run(piece):
-            texts = text_of(piece, text).to_pylist()
-            parts = [counter.cut(t) for t in texts]
-            counts = counter.count(list(chain.from_iterable(parts)))
-            bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
+            texts = text_of(piece, text)
+            measured, texts = counter.chunks(texts), texts.to_pylist()
             changes = piece.column(piece.schema.get_field_index(edits)).to_pylist()
             out = []
             for i, change in enumerate(changes):
-                tree = TokenTree(counter, texts[i], parts[i], counts[bounds[i]:bounds[i + 1]])
+                tree = TokenTree(counter, texts[i], *measured[i])
                 was = tree.tokens
                 for edit in change or []:
                     if edit is not None:
