@@ -5,8 +5,7 @@ corpus, so two sets with a Jaccard similarity of at least the threshold share
 a word among the rarest few of each, their prefixes. Lines meet on those words
 only, and most pairs fall to bounds from their lengths, from the place of the
 shared word and from a parity bitmap before the similarity itself is checked.
-All joins ask whether a match exists; none lists the pairs of a group. Only
-DataFrame functions are used.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -73,6 +72,18 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.posexplode("prefix").alias("at", "word")).drop("prefix")
 
 
+def _verified(later: DataFrame, earlier: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """The sets of the first postings that are similar to an earlier set of the second."""
+    a, b = later.alias("a"), earlier.alias("b")
+    pairs = (a.join(b, (F.col("a.first") > F.col("b.first")) & _may_match(threshold))
+             .select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct())
+    ours = pairs.join(full, "set")
+    theirs = full.select(F.col("set").alias("other"), F.col("words").alias("others"))
+    shared = F.size(F.array_intersect("words", "others"))
+    return (ours.join(theirs, "other").where(_enough(shared, F.size("words") + F.size("others"), threshold))
+            .select("set").distinct())
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    threshold: float = 0.8) -> DataFrame:
     """The place (_k key, _h text hash, _n line number) of every line that repeats an earlier one.
@@ -101,19 +112,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     a, b = light.alias("a"), light.alias("b")
     possible = (a.join(b, (F.col("a.set") != F.col("b.set")) & _may_match(threshold), "left_semi")
                 .select("set").distinct())
-    likely = scratch.keep(first.join(possible, "set").select("set", "first.*", "size", "parity"), "likely")
-    # Their words in full, and the similarity itself.
-    full = (lines.join(broadcast_if_small(likely, SMALL), PLACE)
-            .select("set", F.struct(*PLACE).alias("first"), "size", "parity",
-                    _words(F.col("line")).alias("words"), levels.alias("levels"))
-            .select("set", "first", "size", "parity", _ordered(F.col("words"), F.col("levels")).alias("words"))
-            .withColumn("prefix", prefix))
-    full = _postings(scratch.keep(full, "full"))
-    a, b = full.alias("a"), full.alias("b")
-    shared = F.size(F.array_intersect("a.words", "b.words"))
-    matched = (a.join(b, (F.col("a.first") > F.col("b.first")) & _may_match(threshold)
-                      & _enough(shared, F.col("a.size") + F.col("b.size"), threshold), "left_semi")
-               .select("set").distinct())
+    likely = scratch.keep(first.join(possible, "set"), "likely")
+    # Their words in full, to check the similarity itself.
+    places = likely.select("set", "first.*")
+    full = scratch.keep(lines.join(broadcast_if_small(places, SMALL), PLACE)
+                        .select("set", _words(F.col("line")).alias("words")), "words")
+    # Most repeats already match the earliest set that has one of their words; only the
+    # others are held against every earlier set.
+    light = _postings(likely)
+    earliest = light.groupBy("word").agg(F.min(F.struct("first", "set", "size", "parity", "at")).alias("e"))
+    matched = scratch.keep(_verified(light, earliest.select("word", "e.*"), full, threshold), "matched")
+    rest = _postings(likely.join(matched, "set", "left_anti"))
+    matched = matched.unionAll(_verified(rest, light, full, threshold))
     originals = first.select("set", "first").join(matched, "set", "left_anti")
     placed = sets.select(*PLACE, "set").join(originals, "set", "left")
     repeated = F.col("first").isNull() | (F.struct(*PLACE) != F.col("first"))
