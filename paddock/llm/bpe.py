@@ -4,7 +4,8 @@ Encoding works on the distinct words of a piece of the partition at once. An
 index maps each adjacent pair of symbols to all its positions; the pairs whose
 merges are known are applied in ascending order of rank, each at all its
 positions, and the index gains the pairs that every merge makes next to it.
-Words stay in a memo of bounded size, so a frequent word is merged once.
+White space always ends a word, so what stands between it is looked up in a
+memo of bounded size, and only what is new there is cut into words and merged.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,8 @@ from pyspark.sql import types as T
 
 from paddock.llm.batches import text_of, with_columns
 
-MEMO_WORDS = 1_000_000
+MEMO = 600_000
+AT_ONCE = 50_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -38,6 +38,30 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printing} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class Memo:
+    """Runs of numbers, each known by a text and by its place."""
+
+    def __init__(self):
+        self.number: dict[str, int] = {}
+        self.values = np.zeros(0, np.int32)
+        self.bounds = np.zeros(1, np.int64)
+
+    def add(self, texts: list[str], values: np.ndarray, sizes: np.ndarray) -> None:
+        self.number.update(zip(texts, range(len(self.number), len(self.number) + len(texts))))
+        self.values = np.concatenate([self.values, values])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+
+    def rows(self, texts: list[str]) -> np.ndarray:
+        return np.array([self.number[t] for t in texts], np.int64)
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The runs of these rows end to end, and where each ends, from 0 on."""
+        starts = self.bounds[rows]
+        sizes = self.bounds[rows + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.values[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)], ends
+
+
 class WordBpe:
     """A vocabulary file's ids, merge ranks and special texts."""
 
@@ -49,10 +73,13 @@ class WordBpe:
             raise ValueError(f"{path}: only BPE with a word-end suffix and no decoder is supported")
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.merges = {}
-        for rank, (a, b) in enumerate(model["merges"]):
-            self.merges[vocab[a], vocab[b]] = (rank, vocab[a + b])
-        if len({made for _, made in self.merges.values()}) < len(self.merges):
+        # Two neighbours as one number, the rank of their merge, and the token that each rank makes.
+        self.rank = {vocab[a] << 20 | vocab[b]: rank for rank, (a, b) in enumerate(model["merges"])}
+        self.pairs = np.array(sorted(self.rank), np.int64)
+        self.pair_ranks = np.array([self.rank[pair] for pair in self.pairs.tolist()])
+        self.parts = [(vocab[a], vocab[b]) for a, b in model["merges"]]
+        self.made = [vocab[a + b] for a, b in model["merges"]]
+        if len(set(self.made)) < len(self.made):
             raise ValueError(f"{path}: two merges make the same token")
         letters = byte_letters()
         self.inner = [vocab[letters[b]] for b in range(256)]
@@ -62,14 +89,15 @@ class WordBpe:
         # The vocabulary's own way to cut lower-cased text into words.
         self.word = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+        self.blank = regex.compile(r"\p{White_Space}+")
         self.special_text = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
         self._forget()
 
     def _forget(self) -> None:
-        """Start the memo of merged words anew: each word's number, and the ids by number."""
-        self.number = {s: i for i, s in enumerate(self.special)}
-        self.ids = np.array(list(self.special.values()), np.int32)
-        self.bounds = np.arange(len(self.special) + 1)
+        """Start anew what is known of chunks, as numbers of words, and of words, as ids."""
+        self.chunks, self.words = Memo(), Memo()
+        self.words.add(list(self.special), np.array(list(self.special.values()), np.int32),
+                       np.ones(len(self.special), np.int64))
 
     def split(self, text: str) -> list[str]:
         """The words of a text in order; special texts stay whole."""
@@ -86,24 +114,29 @@ class WordBpe:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.word.findall(text.lower())
 
-    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split = [self.split(t) for t in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        coded = pa.array(chain.from_iterable(split), pa.string(), size=int(counts.sum())).dictionary_encode()
+        if pc.any(pc.match_substring_regex(texts, r"[\x1C-\x1F]")).as_py():
+            # Separators that are white space to Arrow but not to the vocabulary.
+            chunks = pa.array([self.blank.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            chunks = pc.utf8_split_whitespace(texts)
+        coded = chunks.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.number]
-        if len(self.number) + len(new) > MEMO_WORDS:
+        new = [c for c in distinct if c not in self.chunks.number]
+        if len(self.chunks.number) + len(new) > MEMO:
             self._forget()
-            new = [w for w in distinct if w not in self.number]
-        self._learn(new)
-        rows = np.array([self.number[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
-        starts = self.bounds[rows]
-        sizes = self.bounds[rows + 1] - starts
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        flat = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
-        firsts = np.concatenate([[0], np.cumsum(counts)])
-        return pa.ListArray.from_arrays(pa.array(ends[firsts].astype(np.int32)), pa.array(flat))
+            new = distinct
+        split = [self.split(c) for c in new]
+        words = list(dict.fromkeys(w for s in split for w in s if w not in self.words.number))
+        for at in range(0, len(words), AT_ONCE):
+            self._learn(words[at:at + AT_ONCE])
+        self.chunks.add(new, self.words.rows([w for s in split for w in s]).astype(np.int32),
+                        np.array([len(s) for s in split], np.int64))
+        words, per_chunk = self.chunks.take(self.chunks.rows(distinct)[coded.indices.to_numpy()])
+        ids, per_word = self.words.take(words)
+        firsts = np.concatenate([[0], np.cumsum(chunks.value_lengths().to_numpy().astype(np.int64))])
+        return pa.ListArray.from_arrays(pa.array(per_word[per_chunk[firsts]].astype(np.int32)), pa.array(ids))
 
     def _learn(self, new: list[str]) -> None:
         """Merge all new words together through the pair occurrence index."""
@@ -113,42 +146,52 @@ class WordBpe:
         for word in new:
             raw = word.encode()
             symbols += [inner[b] for b in raw[:-1]]
-            symbols.append(last[raw[-1]])
-            symbols.append(-1)  # no pair spans two words
+            symbols += last[raw[-1]], -1  # no pair spans two words
             firsts.append(len(symbols))
-        n = len(symbols)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        merges = self.merges
-        index: dict[tuple[int, int], list[int]] = {}
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if pair in merges:
-                index.setdefault(pair, []).append(at)
-        active = [(merges[pair][0], pair) for pair in index]
+        symbols.append(-1)
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        both = np.array(symbols, np.int64)
+        both = both[:-1] << 20 | both[1:]
+        near = np.minimum(np.searchsorted(self.pairs, both), len(self.pairs) - 1)
+        at = np.flatnonzero(self.pairs[near] == both)
+        ranks = self.pair_ranks[near[at]]
+        order = np.argsort(ranks, kind="stable")
+        active, firsts_of = np.unique(ranks[order], return_index=True)
+        at, active, firsts_of = at[order].tolist(), active.tolist(), [*firsts_of.tolist(), len(order)]
+        index = {rank: at[a:b] for rank, a, b in zip(active, firsts_of, firsts_of[1:])}
+        find = self.rank.get
         heapq.heapify(active)
         while active:
-            _, pair = heapq.heappop(active)
-            left, right = pair
-            made = merges[pair][1]
-            for at in sorted(index.pop(pair)):
+            rank = heapq.heappop(active)
+            (left, right), made, places = self.parts[rank], self.made[rank], index.pop(rank)
+            places.sort()
+            for at in places:
                 follower = after[at]
-                if symbols[at] != left or follower >= n or symbols[follower] != right:
+                if symbols[at] != left or symbols[follower] != right:
                     continue  # an earlier merge took one of the two
-                symbols[at], symbols[follower] = made, -2
-                nxt = after[at] = after[follower]
-                before[nxt] = at
+                symbols[at] = made
+                symbols[follower] = -2
+                following = after[at] = after[follower]
+                before[following] = at
                 previous = before[at]
-                for where, near in ((previous, (symbols[previous], made)), (at, (made, symbols[nxt]))):
-                    if near in merges:
-                        if near not in index:
-                            index[near] = []
-                            heapq.heappush(active, (merges[near][0], near))
-                        index[near].append(where)
+                near = find(symbols[previous] << 20 | made)
+                if near is not None:
+                    if near in index:
+                        index[near].append(previous)
+                    else:
+                        index[near] = [previous]
+                        heapq.heappush(active, near)
+                near = find(made << 20 | symbols[following])
+                if near is not None:
+                    if near in index:
+                        index[near].append(at)
+                    else:
+                        index[near] = [at]
+                        heapq.heappush(active, near)
+        symbols.pop()
         left_over = np.array(symbols, np.int32)
         merged = left_over >= 0
-        until = np.concatenate([[0], np.cumsum(merged)])[firsts[1:]]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        self.bounds = np.concatenate([self.bounds, len(self.ids) + until])
-        self.ids = np.concatenate([self.ids, left_over[merged]])
+        self.words.add(new, left_over[merged], np.add.reduceat(merged, firsts[:-1], dtype=np.int64))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each id's token, joined by one space: what a vocabulary without a decoder gives."""
@@ -177,7 +220,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     """
     def start():
         bpe = load(tokenizer)
-        return lambda piece: [bpe.encode(text_of(piece, text).to_pylist())]
+        return lambda piece: [bpe.encode(text_of(piece, text))]
     return with_columns(docs, T.StructType().add(ids, T.ArrayType(T.IntegerType())), start)
 
 
