@@ -65,10 +65,11 @@ def _weights(z, n, alpha, beta, l1, l2):
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-        label: str = "quality", sample: int = 8000, passes: int = 4) -> np.ndarray:
+        label: str = "quality", sample: int = 8000, updates: int = 32_000) -> np.ndarray:
     """Learn weights from about ``sample`` labelled documents, chosen by a hash of their key.
 
-    The sample bounds what one task holds; rows without a key, or with a label
+    The sample bounds what one task holds; smaller ones are passed over more
+    often, for about ``updates`` updates in all. Rows without a key, or with a label
     other than 0 and 1, teach nothing. Without any labelled row all weights
     are 0 and every text scores 0.5.
     """
@@ -90,7 +91,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                     examples.append((np.concatenate([one[at_one[i]:at_one[i + 1]],
                                                      two[at_two[i]:at_two[i + 1]]]), y))
         if examples:
-            yield pa.RecordBatch.from_pydict({"weights": [ftrl(examples, passes).tobytes()]})
+            yield pa.RecordBatch.from_pydict({"weights": [ftrl(examples, -(-updates // len(examples))).tobytes()]})
 
     rows = chosen.mapInArrow(learn, "weights binary").collect()
     return np.frombuffer(rows[0].weights, np.float32) if rows else np.zeros((1 << BITS) + 1, np.float32)
