@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Time of day written exactly as HH:mm:ss on a 24-hour clock.
-_CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A lap time written m:ss.fff (minutes, two-digit seconds, milliseconds).
-_LAP_TIME = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+_LAP_TIME = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
 # A stop duration written s.fff or m:ss.fff.
-_DURATION = r"^(?:([0-9]+):)?([0-9]+)\.([0-9]{3})$"
+_DURATION = r"^(?:([0-9]+):)?([0-9]+)\.([0-9]{3})\z"
 
 
 def full_name(forename: Column | str, surname: Column | str) -> Column:
@@ -46,20 +46,20 @@ def race_timestamp(date: Column | str, time: Column | str) -> Column:
 def lap_time_ms(text: Column | str) -> Column:
     """Milliseconds of a lap time written ``m:ss.fff``; NULL for anything else."""
     t = _col(text)
-    ms = ((F.regexp_extract(t, _LAP_TIME, 1).cast("bigint") * 60
-           + F.regexp_extract(t, _LAP_TIME, 2).cast("bigint")) * 1000
-          + F.regexp_extract(t, _LAP_TIME, 3).cast("bigint"))
-    return F.when(t.rlike(_LAP_TIME), ms.cast("int"))
+    ms = ((F.regexp_extract(t, _LAP_TIME, 1).try_cast("bigint") * 60
+           + F.regexp_extract(t, _LAP_TIME, 2).try_cast("bigint")) * 1000
+          + F.regexp_extract(t, _LAP_TIME, 3).try_cast("bigint"))
+    return F.when(t.rlike(_LAP_TIME), ms.try_cast("int"))
 
 
 def duration_ms(text: Column | str) -> Column:
     """Milliseconds of a stop duration written ``s.fff`` or ``m:ss.fff``."""
     t = _col(text)
-    minutes = F.coalesce(F.nullif(F.regexp_extract(t, _DURATION, 1), F.lit("")).cast("bigint"),
-                         F.lit(0).cast("bigint"))
-    ms = ((minutes * 60 + F.regexp_extract(t, _DURATION, 2).cast("bigint")) * 1000
-          + F.regexp_extract(t, _DURATION, 3).cast("bigint"))
-    return F.when(t.rlike(_DURATION), ms.cast("int"))
+    minutes = F.coalesce(F.nullif(F.regexp_extract(t, _DURATION, 1), F.lit("")).try_cast("bigint"),
+                         F.lit(0).try_cast("bigint"))
+    ms = ((minutes * 60 + F.regexp_extract(t, _DURATION, 2).try_cast("bigint")) * 1000
+          + F.regexp_extract(t, _DURATION, 3).try_cast("bigint"))
+    return F.when(t.rlike(_DURATION), ms.try_cast("int"))
 
 
 def load_time_column(at: dt.datetime | None = None) -> Column:

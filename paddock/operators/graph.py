@@ -109,6 +109,8 @@ def finished_ahead_scores(classified: DataFrame, damping: float = 0.85, tol: flo
     nodes = _cut(rows.join(ahead, ["race_id", "position"])
                  .groupBy("driver_id").agg(F.sum("_ahead").cast("double").alias("out_w")))
     n = nodes.count()
+    if not n:
+        return nodes.select("driver_id", F.lit(0.0).alias("score"))
     scores = _cut(nodes.select("driver_id", F.lit(1.0 / n).alias("score")))
     dangling = scores.join(nodes, "driver_id").where(F.col("out_w") == 0) \
         .agg(F.sum("score")).first()[0] or 0.0
@@ -135,5 +137,5 @@ def finished_ahead_scores(classified: DataFrame, damping: float = 0.85, tol: flo
         scores = new.select("driver_id", "score")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"scores still move by {stats['delta']:.3g} after {max_rounds} rounds")

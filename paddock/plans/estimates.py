@@ -6,7 +6,7 @@ shuffle, so memory per group is fixed by the sketch size, not the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans.feed_tables import feed_table, races_table
@@ -16,6 +16,8 @@ from paddock.plans.feed_tables import feed_table, races_table
 THETA_LG_ENTRIES = 16
 # KLL sketch size parameter: normalised rank error around 0.1%.
 KLL_K = 2000
+# Ranks at which a sketch is read: neighbouring laps stay apart below 1,000 laps.
+RANK_STEPS = 1000
 
 
 def approx_distinct_drivers_per_season(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -39,10 +41,20 @@ def approx_lap_time_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     agg = laps.groupBy("race_id").agg(
         F.count(F.lit(1)).alias("laps"),
         F.kll_sketch_agg_bigint(F.col("milliseconds").cast("bigint"), KLL_K).alias("_s"))
-    return agg.select(
-        "race_id", "laps",
-        F.kll_sketch_get_quantile_bigint("_s", F.lit(0.5)).cast("double").alias("p50_ms"),
-        F.kll_sketch_get_quantile_bigint("_s", F.lit(0.9)).cast("double").alias("p90_ms"))
+    steps = F.array(*[F.lit(i / RANK_STEPS) for i in range(RANK_STEPS + 1)])
+    ranked = agg.select("race_id", "laps", F.kll_sketch_get_quantile_bigint("_s", steps).alias("_times"))
+    return ranked.select("race_id", "laps", _between_laps(0.5).alias("p50_ms"), _between_laps(0.9).alias("p90_ms"))
+
+
+def _between_laps(share: float) -> Column:
+    """The quantile between its two neighbouring laps, in proportion.
+
+    Each lap is read off at the step nearest to the middle of its own rank.
+    """
+    place = (F.col("laps") - 1) * share
+    lap = lambda i: F.get("_times", F.round((i + 0.5) / F.col("laps") * RANK_STEPS).cast("int")).cast("double")
+    low, high = lap(F.floor(place)), lap(F.ceil(place))
+    return low + (high - low) * (place - F.floor(place))
 
 
 def approx_hot_drivers(spark: SparkSession, feed_dir: str, threshold: float = 0.01) -> DataFrame:

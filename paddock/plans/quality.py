@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import drop_redelivered
+from paddock.plans.datasets import SPECS, to_processed
+from paddock.scratch import ScratchTables
 from paddock.sources.feed import Feed
 from paddock.sources.lake import read_snapshot, write_snapshot
 
@@ -108,22 +110,24 @@ def classify_results(results_raw: DataFrame, races: DataFrame, drivers: DataFram
 QUARANTINE_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "reason")
 
 
-def quarantine_results(spark: SparkSession, feed_dir: str, valid_path: str,
-                       quarantine_path: str) -> DataFrame:
-    """Write loadable results and quarantined ones to two tables; return the
-    quarantine. The classification is written once to the valid table and
-    the quarantine from the same classified rows, so the two tables always
-    partition the deduplicated input."""
+def quarantine_results(spark: SparkSession, feed_dir: str, valid_path: str, quarantine_path: str,
+                       data_source: str = "") -> DataFrame:
+    """Write loadable results and quarantined ones to two tables; return the quarantine.
+
+    Loadable rows get the shape and the race folders of the processed results
+    table. Both tables come from one stored classification, so together they
+    hold each distinct result once.
+    """
     feed = Feed(spark, feed_dir)
-    classified = classify_results(feed.table("results"), feed.table("races"),
-                                  feed.table("drivers"), feed.table("constructors"))
-    staged_path = quarantine_path.rstrip("/") + "_classified"
-    write_snapshot(classified, staged_path)
-    staged = read_snapshot(spark, staged_path)
-    cols = [c for c in staged.columns if c != "reason"]
-    write_snapshot(staged.where(F.col("reason").isNull()).select(*cols), valid_path)
-    write_snapshot(staged.where(F.col("reason").isNotNull())
-                   .select(*QUARANTINE_COLUMNS), quarantine_path)
+    scratch = ScratchTables(spark, "quarantine")
+    classified = scratch.keep(
+        classify_results(feed.table("results"), feed.table("races"), feed.table("drivers"),
+                         feed.table("constructors")).select(*QUARANTINE_COLUMNS), "classified")
+    loadable = classified.where("reason IS NULL").select(F.col("result_id").alias("resultId"))
+    valid = drop_redelivered(feed.table("results"), ["resultId"]).join(loadable, "resultId", "left_semi")
+    write_snapshot(to_processed("results", valid, data_source), valid_path, SPECS["results"].partition_by)
+    write_snapshot(classified.where("reason IS NOT NULL"), quarantine_path)
+    scratch.clear()
     return read_snapshot(spark, quarantine_path)
 
 

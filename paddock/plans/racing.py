@@ -204,33 +204,28 @@ FROM {_UNIQUE_LAPS} l WHERE milliseconds IS NOT NULL GROUP BY raceId
 
 
 def lap_time_forecast(spark: SparkSession, feed_dir: str, recent_laps: int = 5) -> DataFrame:
-    """Forecast each lap's time from the driver's earlier laps in the race.
-
-    The forecast for lap n is the mean of the driver's clean laps among the
-    ``recent_laps`` before it (clean: not the first lap, not a lap with or
-    right after a pit stop), falling back to the mean of all earlier laps;
-    when the driver stops on lap n or stopped on lap n - 1, the stop's
-    recorded time is added. ``position_change`` is the place change on the
-    previous lap, a sign of traffic. Everything is windows over one driver's
-    race, so the work splits by race and driver.
+    """Forecast each driver's next lap from the laps, stops and positions before it.
+
+    The forecast is the mean of the clean laps among the last ``recent_laps``,
+    else of all laps so far. A lap is clean if it is not the first, has no
+    stop on it or on the lap before, and moved the driver by at most two
+    places. There is a row for every lap from the second on, and one for the
+    lap after the last known one, whose time is still NULL.
     """
-    laps = _laps(spark, feed_dir).select("race_id", "driver_id", "lap", "position",
-                                        "milliseconds")
+    laps = _laps(spark, feed_dir).select("race_id", "driver_id", "lap", "position", "milliseconds")
     stops = (feed_table(spark, feed_dir, "pit_stops", once=True)
-             .groupBy("race_id", "driver_id", "lap")
-             .agg(F.sum("milliseconds").alias("stop_ms")))
+             .select("race_id", "driver_id", "lap").distinct().withColumn("_stop", F.lit(True)))
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
-    recent = w.rowsBetween(-recent_laps, -1)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    calm = F.coalesce(F.abs(F.col("position") - F.lag("position").over(w)) <= 2, F.lit(True))
     marked = (laps.join(stops, ["race_id", "driver_id", "lap"], "left")
-              .withColumn("_prev_stop_ms", F.lag("stop_ms").over(w))
-              .withColumn("_clean", (F.col("lap") > 1) & F.col("stop_ms").isNull()
-                          & F.col("_prev_stop_ms").isNull()))
-    base = F.coalesce(F.avg(F.when(F.col("_clean"), F.col("milliseconds"))).over(recent),
-                      F.avg("milliseconds").over(earlier))
-    pit_cost = F.coalesce(F.col("stop_ms"), F.lit(0)) + F.coalesce(F.col("_prev_stop_ms"), F.lit(0))
-    return marked.select(
-        "race_id", "driver_id", "lap", "position", "milliseconds",
-        (F.lag("position").over(w) - F.lag("position", 2).over(w)).alias("position_change"),
-        (base + pit_cost).alias("forecast_ms"),
-        (F.col("milliseconds") - (base + pit_cost)).alias("error_ms"))
+              .withColumn("_clean", (F.col("lap") > 1) & F.col("_stop").isNull()
+                          & F.lag("_stop").over(w).isNull() & calm))
+    recent = w.rowsBetween(1 - recent_laps, Window.currentRow)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forecast = F.coalesce(F.avg(F.when(F.col("_clean"), F.col("milliseconds"))).over(recent),
+                          F.avg("milliseconds").over(so_far))
+    actual = F.when(F.lead("lap").over(w) == F.col("lap") + 1, F.lead("milliseconds").over(w))
+    return (marked.select("race_id", "driver_id", (F.col("lap") + 1).alias("lap"),
+                          F.col("position").alias("last_position"), actual.alias("milliseconds"),
+                          forecast.alias("forecast_ms"))
+            .withColumn("error_ms", F.col("milliseconds") - F.col("forecast_ms")))

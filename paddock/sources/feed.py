@@ -26,18 +26,21 @@ from paddock.sources.schemas import DATASETS, RAW_SCHEMAS
 
 
 def scan_csv_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Typed CSV whose first line names the fields; fields bind by position."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    """Typed CSV whose first line names the fields; fields bind by position.
+
+    In every CSV here a quote inside a quoted field is written twice.
+    """
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
 def scan_csv_split(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
     """Many header-less CSV files, matched by a glob, read as one table."""
-    return spark.read.schema(schema).option("header", False).csv(pattern)
+    return spark.read.schema(schema).option("header", False).option("escape", '"').csv(pattern)
 
 
 def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
     """CSV as text columns ``_c0``, ``_c1``, ...; a header line stays a row."""
-    return spark.read.option("inferSchema", False).csv(path)
+    return spark.read.option("inferSchema", False).option("escape", '"').csv(path)
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -48,15 +51,6 @@ def scan_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).json(path)
 
 
-def scan_json_nested(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON Lines whose objects nest another object, read as a struct column.
-
-    Members are then addressed as ``col("name.forename")``; a missing inner
-    key reads as NULL.
-    """
-    return scan_json_lines(spark, path, schema)
-
-
 def scan_json_multiline(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Each file is one JSON document; a top-level array gives a row per element.
 

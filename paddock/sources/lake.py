@@ -34,13 +34,13 @@ def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
     With ``partition_by`` the table gets one folder per key value and the
     overwrite is static, so partitions absent from the new data disappear
-    too. Rows are rebalanced on the partition key first, so each task writes
-    few folders, and adaptive execution splits a key that holds a large
-    share of the rows instead of leaving one task to write it alone.
+    too. Rows are first dealt out by the partition key, so that each folder is
+    written by one task: keys are races or seasons, none of which is large.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartition(tasks, *partition_by)
     writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paddock.plans.datasets import SPECS
+from paddock.scratch import path_exists
+from paddock.sources.lake import read_snapshot
 from paddock.sources.schemas import RAW_SCHEMAS
 from paddock.streaming.keyed_table import batch_writer, read_current
 
@@ -49,29 +52,35 @@ def _keyed_query(updates: DataFrame, table_path: str, checkpoint_path: str, name
 
 # --- continuous load of lap times ---------------------------------------------
 
-def lap_times_rows(laps: DataFrame, data_source: str) -> DataFrame:
-    """New distinct lap rows in processed shape; ``ingestion_date`` is the
-    batch's write time."""
-    unique = laps.dropDuplicates(["raceId", "driverId", "lap"])
-    return unique.select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
-        "position", "time", "milliseconds", F.lit(data_source).alias("data_source"),
-        F.current_timestamp().alias("ingestion_date"))
+LAP_KEY = ["race_id", "driver_id", "lap"]
+
+
+def append_new_laps(batch: DataFrame, table_path: str, data_source: str) -> None:
+    """Append the laps of a batch that the processed lap_times table lacks.
+
+    The table is the one that batch loads replace, so either kind of load may
+    follow the other, and a batch replayed after a stop adds nothing again.
+    Only the keys of the races in the batch are compared.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
+                        "position", "time", "milliseconds").dropDuplicates(LAP_KEY)
+    if path_exists(spark, table_path):
+        races = rows.select("race_id").distinct()
+        held = read_snapshot(spark, table_path, SPECS["lap_times"].schema)
+        rows = rows.join(held.join(races, "race_id", "left_semi").select(*LAP_KEY), LAP_KEY, "left_anti")
+    (rows.withColumn("ingestion_date", F.current_timestamp()).withColumn("data_source", F.lit(data_source))
+     .select(*SPECS["lap_times"].schema.names).write.mode("append").parquet(table_path))
 
 
 def start_lap_times_ingest(spark: SparkSession, source_dir: str, table_path: str,
                            checkpoint_path: str, data_source: str = "",
                            max_files_per_trigger: int | None = None,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Append only new distinct lap rows to the processed lap_times table.
-
-    The Parquet file sink commits each batch in its metadata log, so readers
-    of the table never see a half-written or replayed batch.
-    """
-    rows = lap_times_rows(feed_stream(spark, source_dir, "lap_times", max_files_per_trigger),
-                          data_source)
-    writer = (rows.writeStream.queryName("lap_times_ingest").outputMode("append")
-              .format("parquet").option("path", table_path)
+    """Append only new distinct lap rows to the processed lap_times table."""
+    laps = feed_stream(spark, source_dir, "lap_times", max_files_per_trigger)
+    writer = (laps.writeStream.queryName("lap_times_ingest").outputMode("append")
+              .foreachBatch(lambda batch, _: append_new_laps(batch, table_path, data_source))
               .option("checkpointLocation", checkpoint_path))
     return _trigger(writer, processing_time).start()
 
@@ -81,7 +90,8 @@ def lap_times_ingest(spark: SparkSession, source_dir: str, table_path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     start_lap_times_ingest(spark, source_dir, table_path, checkpoint_path, data_source,
                            max_files_per_trigger).awaitTermination()
-    return spark.read.parquet(table_path)
+    columns = [*LAP_KEY, "position", "time", "milliseconds", "data_source", "ingestion_date"]
+    return read_snapshot(spark, table_path, SPECS["lap_times"].schema).select(*columns)
 
 
 # --- live timing board ----------------------------------------------------------

@@ -3,9 +3,15 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.functions.columns import (duration_ms, full_name, lap_time_ms,
                                        load_time_column, race_timestamp)
+from paddock.plans import quality
+from paddock.plans.datasets import SPECS
+from paddock.sources import feed
+from paddock.sources.lake import read_snapshot
+from tests import oracle
 
 
 def test_race_timestamp_parses_only_exact_clock_times(spark):
@@ -55,3 +61,24 @@ def test_fixed_load_time(spark):
     at = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
     got = spark.range(2).select(F.unix_seconds(load_time_column(at)).alias("s")).collect()
     assert {r.s for r in got} == {int(at.timestamp())}
+
+
+def test_odd_times_become_null_instead_of_failing(spark):
+    row = spark.createDataFrame([("99999999.000", "13:10:00\n", "1:30.000\n")], "d string, t string, l string").select(
+        duration_ms("d"), race_timestamp(F.to_date(F.lit("2020-01-01")), "t"),
+        lap_time_ms("l")).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_a_doubled_quote_stays_in_its_field(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('a,b\n"the ""old"" ring, north",2\n')
+    assert tuple(feed.scan_csv_header(spark, str(tmp_path / "x.csv"), T.StructType().add("a", "string").add(
+        "b", T.IntegerType())).first()) == ('the "old" ring, north', 2)
+
+
+def test_quarantine_and_valid_results_hold_each_result_once(spark, sf_small, scratch):
+    bad = quality.quarantine_results(spark, sf_small, f"{scratch}/results", f"{scratch}/bad")
+    good = read_snapshot(spark, f"{scratch}/results", SPECS["results"].schema)
+    ids = sorted(r[0] for r in bad.select("result_id").unionAll(good.select("result_id")).collect())
+    assert ids == sorted(r[0] for r in oracle.duck(sf_small).sql("SELECT DISTINCT resultId FROM results").fetchall())
+    assert "race_id=" in good.inputFiles()[0]

@@ -7,6 +7,7 @@ import pytest
 
 from paddock.operators.graph import connected_components
 from paddock.plans import estimates, graphs, racing
+from paddock.sources.schemas import RAW_SCHEMAS
 from tests import oracle
 
 
@@ -115,6 +116,14 @@ def test_quantile_estimates_within_rank_and_value_error(spark, sf_mid):
         assert abs(r.p90_ms - e.p90_ms) <= 0.02 * e.p90_ms
 
 
+def test_quantile_estimates_of_a_short_race(spark, scratch):
+    times = [80541, 80100, 80559, 80300, 80900, 80500, 80600, 80700, 80200, 81000]  # made-up laps
+    spark.createDataFrame([(1, 7, i, 1, "", ms) for i, ms in enumerate(times)], RAW_SCHEMAS["lap_times"]) \
+        .write.parquet(f"{scratch}/lap_times.parquet")
+    row = estimates.approx_lap_time_quantiles(spark, scratch).first()
+    assert row.p50_ms == pytest.approx(np.quantile(times, 0.5)) and row.p90_ms == pytest.approx(np.quantile(times, 0.9))
+
+
 def test_hot_drivers_report_every_heavy_driver(spark, sf_mid):
     con = oracle.duck(sf_mid)
     shares = dict(con.sql("SELECT driverId, count(*) / (SELECT count(*) FROM lap_times) "

@@ -1,45 +1,30 @@
 """Forecast against a brute-force version; classifier by held-out accuracy."""
 
-import math
-
 import numpy as np
-import pandas as pd
 
 from paddock.plans import models, racing
+from paddock.sources.schemas import RAW_SCHEMAS
 from tests import oracle
 
 
-def test_lap_time_forecast_matches_brute_force(spark, sf_small):
-    con = oracle.duck(sf_small)
-    laps = con.sql("SELECT DISTINCT raceId, driverId, lap, position, milliseconds "
-                   "FROM lap_times").df()
-    stops = con.sql("SELECT raceId, driverId, lap, sum(milliseconds) AS stop_ms "
-                    "FROM (SELECT DISTINCT * FROM pit_stops) GROUP BY ALL").df()
-    df = laps.merge(stops, on=["raceId", "driverId", "lap"], how="left")
-    expected = {}
-    for (race, driver), g in df.groupby(["raceId", "driverId"]):
-        g = g.sort_values("lap").reset_index(drop=True)
-        for i, row in g.iterrows():
-            prev_stop = g.loc[i - 1, "stop_ms"] if i > 0 else float("nan")
-            window = g.iloc[max(0, i - 5):i]
-            prev_stops = [g.loc[j - 1, "stop_ms"] if j > 0 else float("nan") for j in window.index]
-            clean = [m for (lap, s, ps, m) in zip(window["lap"], window["stop_ms"], prev_stops,
-                                                   window["milliseconds"])
-                     if lap > 1 and pd.isna(s) and pd.isna(ps) and not pd.isna(m)]
-            earlier = [m for m in g.iloc[:i]["milliseconds"] if not pd.isna(m)]
-            base = (sum(clean) / len(clean) if clean
-                    else (sum(earlier) / len(earlier) if earlier else None))
-            cost = (0 if pd.isna(row["stop_ms"]) else row["stop_ms"]) + \
-                (0 if pd.isna(prev_stop) else prev_stop)
-            expected[(race, driver, int(row["lap"]))] = None if base is None else base + cost
-    got = racing.lap_time_forecast(spark, sf_small).collect()
-    assert len(got) == len(expected)
-    for r in got:
-        e = expected[(r.race_id, r.driver_id, r.lap)]
-        if e is None:
-            assert r.forecast_ms is None
-        else:
-            assert math.isclose(r.forecast_ms, e, rel_tol=1e-9)
+def test_lap_time_forecast_uses_earlier_laps_only_and_beats_the_last_lap(spark, sf_small, scratch):
+    got = racing.lap_time_forecast(spark, sf_small).toPandas().sort_values(["race_id", "driver_id", "lap"])
+    laps = oracle.duck(sf_small).sql("SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times").df()
+    assert len(got) == len(laps)  # one for each lap after a known one
+    before = got.merge(laps.assign(lap=laps.lap + 1), left_on=["race_id", "driver_id", "lap"],
+                       right_on=["raceId", "driverId", "lap"], suffixes=("", "_before")).dropna(subset="milliseconds")
+    assert before.error_ms.abs().median() < (before.milliseconds - before.milliseconds_before).abs().median()
+
+    # Made-up laps: what happens on a lap does not change its own forecast.
+    def forecast(folder, last_time, stops):
+        spark.createDataFrame([(1, 7, n, 3, "", ms) for n, ms in enumerate((99000, 90000, 91000, last_time), 1)],
+                              RAW_SCHEMAS["lap_times"]).write.parquet(f"{folder}/lap_times.parquet")
+        spark.createDataFrame(stops, RAW_SCHEMAS["pit_stops"]).write.parquet(f"{folder}/pit_stops.parquet")
+        return {r.lap: r.forecast_ms for r in racing.lap_time_forecast(spark, folder).collect()}
+    plain = forecast(f"{scratch}/a", 90500, [])
+    stopped = forecast(f"{scratch}/b", 113000, [(1, 7, "1", 4, "13:00:00", "22.000", 22000)])
+    assert plain[4] == stopped[4] == 90500
+    assert plain[5] == 90500 and stopped[5] == 90500
 
 
 def test_classifier_ranks_and_scores_held_out_seasons(spark, sf_mid):

@@ -5,6 +5,8 @@ The lap, stop and result rows are made up for the tests.
 
 import os
 
+from paddock.plans import ingest
+from paddock.sources.lake import Lake
 from paddock.sources.schemas import RAW_SCHEMAS
 from paddock.streaming import live
 
@@ -45,6 +47,21 @@ def test_lap_jobs_resume_without_loss_or_double_count(spark, scratch):
         (1, 88500, 7), (2, None, 1)]
 
 
+def test_batch_and_streamed_loads_share_the_lap_table(spark, scratch):
+    src, feed = os.path.join(scratch, "laps"), os.path.join(scratch, "feed")
+    _add_file(spark, f"{feed}/lap_times.parquet", LAPS_1, "lap_times")
+    lake = Lake(feed, f"{scratch}/processed", f"{scratch}/presentation", "parquet")
+    keys = lambda df: sorted((r.race_id, r.driver_id, r.lap) for r in df.collect())
+    batch = lambda: keys(ingest.ingest_lap_times(spark, lake))
+    stream = lambda: keys(live.lap_times_ingest(spark, src, lake.processed_path("lap_times"), f"{scratch}/ck"))
+    assert batch() == [(1, 7, 1), (1, 7, 2)]
+    _add_file(spark, src, LAPS_2, "lap_times")
+    assert stream() == [(1, 7, 1), (1, 7, 2), (1, 8, 1)]
+    assert batch() == [(1, 7, 1), (1, 7, 2)]
+    _add_file(spark, src, LAPS_3, "lap_times")
+    assert stream() == [(1, 7, 1), (1, 7, 2), (1, 8, 3), (2, 7, 1)]
+
+
 def test_pit_stop_counts_and_live_standings(spark, scratch):
     stops = os.path.join(scratch, "stops")
     s1 = [(1, 7, "1", 10, "13:00:00", "22.000", 22000), (1, 8, "1", 11, "13:01:00", "24.000", 24000)]
