@@ -27,7 +27,8 @@ def with_columns(df: DataFrame, fields: T.StructType,
     """Append columns that Python computes from each piece of rows.
 
     ``start`` runs once in each task and returns the function that maps a
-    piece to one array per field. Columns of ``df`` with the same names are
+    piece to one array per field; if that has a ``release``, it is called at
+    the task's end. Columns of ``df`` with the same names are
     replaced, as ``withColumn`` does.
     """
     names = {f.name.lower() for f in fields}
@@ -41,6 +42,9 @@ def with_columns(df: DataFrame, fields: T.StructType,
             for piece in pieces(batch):
                 arrays = [piece.column(i) for i in kept_at] + list(compute(piece))
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+        # Workers stay for later tasks; what they no longer need goes back to the executor.
+        getattr(compute, "release", lambda: None)()
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

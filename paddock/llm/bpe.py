@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from paddock.llm.batches import text_of, with_columns
 
-MEMO = 600_000
+MEMO = 300_000
 AT_ONCE = 50_000
 
 
@@ -91,9 +91,9 @@ class WordBpe:
             r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
         self.blank = regex.compile(r"\p{White_Space}+")
         self.special_text = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Start anew what is known of chunks, as numbers of words, and of words, as ids."""
         self.chunks, self.words = Memo(), Memo()
         self.words.add(list(self.special), np.array(list(self.special.values()), np.int32),
@@ -125,7 +125,7 @@ class WordBpe:
         distinct = coded.dictionary.to_pylist()
         new = [c for c in distinct if c not in self.chunks.number]
         if len(self.chunks.number) + len(new) > MEMO:
-            self._forget()
+            self.forget()
             new = distinct
         split = [self.split(c) for c in new]
         words = list(dict.fromkeys(w for s in split for w in s if w not in self.words.number))
@@ -220,7 +220,11 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     """
     def start():
         bpe = load(tokenizer)
-        return lambda piece: [bpe.encode(text_of(piece, text))]
+
+        def run(piece):
+            return [bpe.encode(text_of(piece, text))]
+        run.release = bpe.forget
+        return run
     return with_columns(docs, T.StructType().add(ids, T.ArrayType(T.IntegerType())), start)
 
 

@@ -89,7 +89,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                 one, at_one, two, at_two = ngrams(text_of(piece, "_text"))
                 for i, y in enumerate(piece.column(2).to_pylist()):
                     examples.append((np.concatenate([one[at_one[i]:at_one[i + 1]],
-                                                     two[at_two[i]:at_two[i + 1]]]), y))
+                                                     two[at_two[i]:at_two[i + 1]]]).astype(np.int32), y))
         if examples:
             yield pa.RecordBatch.from_pydict({"weights": [ftrl(examples, -(-updates // len(examples))).tobytes()]})
 
