@@ -77,11 +77,13 @@ def _verified(later: DataFrame, earlier: DataFrame, full: DataFrame, threshold:
     a, b = later.alias("a"), earlier.alias("b")
     pairs = (a.join(b, (F.col("a.first") > F.col("b.first")) & _may_match(threshold))
              .select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct())
-    ours = pairs.join(full, "set")
-    theirs = full.select(F.col("set").alias("other"), F.col("words").alias("others"))
-    shared = F.size(F.array_intersect("words", "others"))
-    return (ours.join(theirs, "other").where(_enough(shared, F.size("words") + F.size("others"), threshold))
-            .select("set").distinct())
+    # Both joins read the words by set, so that they are shuffled once for the two.
+    ours, theirs = full.alias("x"), full.alias("y")
+    shared = F.size(F.array_intersect("x.words", "y.words"))
+    return (pairs.alias("p").join(ours, F.col("p.set") == F.col("x.set"))
+            .join(theirs, F.col("p.other") == F.col("y.set"))
+            .where(_enough(shared, F.size("x.words") + F.size("y.words"), threshold))
+            .select("p.set").distinct())
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -112,7 +114,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     a, b = light.alias("a"), light.alias("b")
     possible = (a.join(b, (F.col("a.set") != F.col("b.set")) & _may_match(threshold), "left_semi")
                 .select("set").distinct())
-    likely = scratch.keep(first.join(possible, "set"), "likely")
+    possible = scratch.keep(possible, "possible")
+    likely = scratch.keep(first.join(broadcast_if_small(possible, SMALL), "set"), "likely")
     # Their words in full, to check the similarity itself.
     places = likely.select("set", "first.*")
     full = scratch.keep(lines.join(broadcast_if_small(places, SMALL), PLACE)
