@@ -2,7 +2,8 @@
 
 A job that reads a costly result more than once, or that loops, writes it here
 and reads it back: lineage is cut, every executor sees the files, and losing an
-executor costs only the tasks it was running.
+executor costs only the tasks it was running. Shuffle files of a table's job go
+as soon as the table is written, not when the driver next collects its garbage.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.session import new_scratch_path
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class ScratchTables:
     """A fresh folder for the tables of one run; only these are ever dropped."""
@@ -25,7 +28,12 @@ class ScratchTables:
         """Write ``df`` and return it as read from the written files."""
         self._serial += 1
         path = f"{self.path}/{name}-{self._serial}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEANUP, "false")
+        self.spark.conf.set(CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(CLEANUP, before)
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
