@@ -33,21 +33,26 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
                        F.posexplode(F.split(text, "\n", -1)).alias("_n", "line"))
 
 
-def _rarity(lines: DataFrame) -> DataFrame:
-    """One row, one array: how common the words of each hash bucket are, on a fine log scale."""
-    word = F.explode(F.split("line", " ", -1))
-    counts = (lines.select(word.alias("w")).where("w <> ''")
-              .groupBy(F.pmod(F.xxhash64("w"), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
-    every = lines.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
-    level = F.least(F.lit(65_535), F.floor(F.log2(F.coalesce("n", F.lit(0)) + 1) * 1600)).cast("int")
-    pairs = F.sort_array(F.collect_list(F.struct("id", level.alias("level"))))
+def _rarity(docs: DataFrame, text: str) -> DataFrame:
+    """One row, one array: how common the words of each hash bucket are, on a fine log scale.
+
+    The levels stand in the top bits of longs, ready to be put before a word's hash.
+    """
+    word = F.explode(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ", -1))
+    counts = (docs.select(word.alias("w")).where("w <> ''")
+              .groupBy(F.xxhash64("w").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
+    every = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
+    level = F.least(F.lit(65_535), F.floor(F.log2(F.coalesce("n", F.lit(0)) + 1) * 1600))
+    pairs = F.sort_array(F.collect_list(F.struct("id", F.shiftleft(level.cast("long"), 47).alias("level"))))
     return every.agg(pairs["level"].alias("levels"))
 
 
 def _ordered(words: Column, levels: Column) -> Column:
     """Word hashes as longs that sort by rarity first; the low hash bits chose the level."""
-    return F.sort_array(F.transform(words, lambda h: F.shiftleft(
-        F.get(levels, F.pmod(h, F.lit(BUCKETS)).cast("int")).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(h, 17))))
+    # An array that cannot hold NULLs is sorted as plain longs.
+    return F.sort_array(F.transform(words, lambda h: F.coalesce(
+        F.get(levels, h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")), F.lit(0).cast("long"))
+        .bitwiseOR(F.shiftrightunsigned(h, 17))))
 
 
 def _enough(shared: Column, sizes: Column, threshold: float) -> Column:
@@ -96,7 +101,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     scratch = ScratchTables(docs.sparkSession, "lines")
     lines = _lines(docs, key, text)
-    levels = scratch.keep(_rarity(lines), "rarity").scalar()
+    levels = scratch.keep(_rarity(docs, text), "rarity").scalar()
     ordered = (lines.select(*PLACE, _words(F.col("line")).alias("words"), levels.alias("levels"))
                .select(*PLACE, _ordered(F.col("words"), F.col("levels")).alias("words")))
     size = F.size("words")
@@ -108,14 +113,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
         prefix.alias("prefix")), "sets").where("size > 0")
 
     same = [F.any_value(c).alias(c) for c in ("size", "parity", "prefix")]
-    first = scratch.keep(sets.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("first"), *same), "first")
+    first = scratch.keep(sets.groupBy("set").agg(
+        F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"), *same), "first")
     # Sets with a possible partner: a light join over prefixes alone.
-    light = _postings(first.drop("first"))
+    light = _postings(first.drop("first", "copies"))
     a, b = light.alias("a"), light.alias("b")
     possible = (a.join(b, (F.col("a.set") != F.col("b.set")) & _may_match(threshold), "left_semi")
                 .select("set").distinct())
     possible = scratch.keep(possible, "possible")
-    likely = scratch.keep(first.join(broadcast_if_small(possible, SMALL), "set"), "likely")
+    likely = scratch.keep(first.drop("copies").join(broadcast_if_small(possible, SMALL), "set"), "likely")
     # Their words in full, to check the similarity itself.
     places = likely.select("set", "first.*")
     full = scratch.keep(lines.join(broadcast_if_small(places, SMALL), PLACE)
@@ -126,9 +132,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     earliest = light.groupBy("word").agg(F.min(F.struct("first", "set", "size", "parity", "at")).alias("e"))
     matched = scratch.keep(_verified(light, earliest.select("word", "e.*"), full, threshold), "matched")
     rest = _postings(likely.join(matched, "set", "left_anti"))
-    matched = matched.unionAll(_verified(rest, light, full, threshold))
-    originals = first.select("set", "first").join(matched, "set", "left_anti")
-    placed = sets.select(*PLACE, "set").join(originals, "set", "left")
+    matched = matched.unionAll(scratch.keep(_verified(rest, light, full, threshold), "others"))
+    # Of a set that matches no earlier one, the first line stays; of the others, none.
+    copied = first.where("copies > 1").select("set", "first").join(matched, "set", "left_anti")
+    going = scratch.keep(copied.unionByName(matched, allowMissingColumns=True), "going")
+    placed = sets.select(*PLACE, "set").join(broadcast_if_small(going, SMALL), "set")
     repeated = F.col("first").isNull() | (F.struct(*PLACE) != F.col("first"))
     return scratch.keep(placed.where(repeated).select(*PLACE), "repeated")
 
