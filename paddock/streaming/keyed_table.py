@@ -1,10 +1,12 @@
 """A keyed table kept current by a streaming query, without a table format.
 
-Each micro-batch of updated rows is written to its own folder
-``<path>/batch_id=<n>`` with an overwrite, so a batch replayed after a
-restart rewrites identical files instead of adding a second copy (the sink
-is idempotent; the checkpoint makes the source exactly-once). Readers take,
-per key, the row of the highest batch: the table's current state.
+The table holds one row per key at any time, so any Parquet reader sees the
+current state. Rows lie in a fixed number of shards by their first key column;
+a micro-batch rewrites only the shards that it touches, and Spark swaps these in
+when all of the batch's files are written. A batch replayed after a restart
+gives the same rows again. The table remembers the query that keeps it: one
+started with another checkpoint is refused, since it would know only part of
+the keys' history.
 """
 
 from __future__ import annotations
@@ -13,23 +15,53 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from paddock.scratch import path_exists
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's rows to its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-    return write
+SHARDS = 32
+SHARD = "shard"
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key across all written batches.
+def _check_owner(spark: SparkSession, path: str) -> None:
+    """Mark a new table as this query's own; raise if it is another's."""
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    mark = f"{path}/_owner"
+    if not path_exists(spark, path):
+        spark.range(1).select(F.lit(query)).write.text(mark)
+    elif not path_exists(spark, mark) or spark.read.text(mark).first().value != query:
+        raise ValueError(f"{path} is not kept by this query: go on with the checkpoint that it "
+                         "was made with, or choose a new table path")
 
-    One aggregate per key (``max_by`` over the batch id) with a map-side
-    combine; the changelog can be compacted by rewriting this result.
+
+def upsert_into(path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that puts each batch's rows in place of those with equal keys."""
+    path = path.rstrip("/")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _check_owner(spark, path)
+        rows = batch.withColumn(SHARD, F.pmod(F.hash(keys[0]), F.lit(SHARDS))).persist()
+        touched = [r[SHARD] for r in rows.select(SHARD).distinct().collect()]
+        if touched:
+            held = read_current(spark, path, batch.schema, touched)
+            same = [held[k].eqNullSafe(rows[k]) for k in keys]
+            merged = held.join(rows, same, "left_anti").unionByName(rows)
+            (merged.repartition(SHARDS, SHARD).write.mode("overwrite").partitionBy(SHARD)
+             .option("partitionOverwriteMode", "dynamic").parquet(path))
+        rows.unpersist()
+    return upsert
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType,
+                 shards: Sequence[int] | None = None) -> DataFrame:
+    """The table's rows; with ``shards``, those of these shards and the shard column.
+
+    A table without any batch yet is empty.
     """
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    full = StructType([*schema, StructField(SHARD, IntegerType())])
+    if not path_exists(spark, path):
+        rows = spark.createDataFrame([], full)
+    else:
+        rows = spark.read.schema(full).parquet(path)
+    return rows.drop(SHARD) if shards is None else rows.where(F.col(SHARD).isin(list(shards)))

@@ -24,7 +24,7 @@ from paddock.plans.datasets import SPECS
 from paddock.scratch import path_exists
 from paddock.sources.lake import read_snapshot
 from paddock.sources.schemas import RAW_SCHEMAS
-from paddock.streaming.keyed_table import batch_writer, read_current
+from paddock.streaming.keyed_table import read_current, upsert_into
 
 
 def feed_stream(spark: SparkSession, source_dir: str, name: str,
@@ -42,10 +42,10 @@ def _trigger(writer, processing_time: str | None):
     return writer.trigger(availableNow=True)
 
 
-def _keyed_query(updates: DataFrame, table_path: str, checkpoint_path: str, name: str,
+def _keyed_query(updates: DataFrame, keys: list[str], table_path: str, checkpoint_path: str, name: str,
                  processing_time: str | None) -> StreamingQuery:
     writer = (updates.writeStream.queryName(name).outputMode("update")
-              .foreachBatch(batch_writer(table_path))
+              .foreachBatch(upsert_into(table_path, keys))
               .option("checkpointLocation", checkpoint_path))
     return _trigger(writer, processing_time).start()
 
@@ -110,7 +110,7 @@ def start_live_positions(spark: SparkSession, source_dir: str, table_path: str,
                          checkpoint_path: str, max_files_per_trigger: int | None = None,
                          processing_time: str | None = None) -> StreamingQuery:
     laps = feed_stream(spark, source_dir, "lap_times", max_files_per_trigger)
-    return _keyed_query(latest_positions(laps), table_path, checkpoint_path,
+    return _keyed_query(latest_positions(laps), ["race_id", "driver_id"], table_path, checkpoint_path,
                         "live_positions", processing_time)
 
 
@@ -118,7 +118,8 @@ def live_positions(spark: SparkSession, source_dir: str, table_path: str,
                    checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     start_live_positions(spark, source_dir, table_path, checkpoint_path,
                          max_files_per_trigger).awaitTermination()
-    return read_current(spark, table_path, ["race_id", "driver_id"])
+    board = latest_positions(feed_stream(spark, source_dir, "lap_times"))
+    return read_current(spark, table_path, board.schema)
 
 
 # --- running fastest lap ------------------------------------------------------------
@@ -133,7 +134,7 @@ def start_running_fastest_lap(spark: SparkSession, source_dir: str, table_path:
                               checkpoint_path: str, max_files_per_trigger: int | None = None,
                               processing_time: str | None = None) -> StreamingQuery:
     laps = feed_stream(spark, source_dir, "lap_times", max_files_per_trigger)
-    return _keyed_query(fastest_so_far(laps), table_path, checkpoint_path,
+    return _keyed_query(fastest_so_far(laps), ["race_id"], table_path, checkpoint_path,
                         "running_fastest_lap", processing_time)
 
 
@@ -142,7 +143,8 @@ def running_fastest_lap(spark: SparkSession, source_dir: str, table_path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     start_running_fastest_lap(spark, source_dir, table_path, checkpoint_path,
                               max_files_per_trigger).awaitTermination()
-    return read_current(spark, table_path, ["race_id"])
+    board = fastest_so_far(feed_stream(spark, source_dir, "lap_times"))
+    return read_current(spark, table_path, board.schema)
 
 
 # --- live driver standings ------------------------------------------------------------
@@ -167,7 +169,7 @@ def start_live_driver_standings(spark: SparkSession, source_dir: str, races: Dat
                                 max_files_per_trigger: int | None = None,
                                 processing_time: str | None = None) -> StreamingQuery:
     results = feed_stream(spark, source_dir, "results", max_files_per_trigger)
-    return _keyed_query(season_totals(results, races), table_path, checkpoint_path,
+    return _keyed_query(season_totals(results, races), ["race_year", "driver_id"], table_path, checkpoint_path,
                         "live_driver_standings", processing_time)
 
 
@@ -176,7 +178,8 @@ def live_driver_standings(spark: SparkSession, source_dir: str, races: DataFrame
                           max_files_per_trigger: int | None = None) -> DataFrame:
     start_live_driver_standings(spark, source_dir, races, table_path, checkpoint_path,
                                 max_files_per_trigger).awaitTermination()
-    return read_current(spark, table_path, ["race_year", "driver_id"])
+    board = season_totals(feed_stream(spark, source_dir, "results"), races)
+    return read_current(spark, table_path, board.schema)
 
 
 # --- live pit-stop counts ---------------------------------------------------------------
@@ -192,7 +195,7 @@ def start_pit_stop_counts(spark: SparkSession, source_dir: str, table_path: str,
                           checkpoint_path: str, max_files_per_trigger: int | None = None,
                           processing_time: str | None = None) -> StreamingQuery:
     stops = feed_stream(spark, source_dir, "pit_stops", max_files_per_trigger)
-    return _keyed_query(stop_counts(stops), table_path, checkpoint_path,
+    return _keyed_query(stop_counts(stops), ["race_id"], table_path, checkpoint_path,
                         "pit_stop_counts", processing_time)
 
 
@@ -200,4 +203,5 @@ def pit_stop_counts(spark: SparkSession, source_dir: str, table_path: str,
                     checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     start_pit_stop_counts(spark, source_dir, table_path, checkpoint_path,
                           max_files_per_trigger).awaitTermination()
-    return read_current(spark, table_path, ["race_id"])
+    board = stop_counts(feed_stream(spark, source_dir, "pit_stops"))
+    return read_current(spark, table_path, board.schema)

@@ -5,6 +5,9 @@ The lap, stop and result rows are made up for the tests.
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from paddock.plans import ingest
 from paddock.sources.lake import Lake
 from paddock.sources.schemas import RAW_SCHEMAS
@@ -89,3 +92,17 @@ def test_pit_stop_counts_and_live_standings(spark, scratch):
     assert sorted((r.race_year, r.driver_id, r.total_points, r.wins)
                   for r in standings.collect()) == [(2020, 7, 25.0, 1), (2020, 8, 25.0, 1),
                                                     (2021, 7, 25.0, 1)]
+
+
+def test_board_table_holds_one_row_per_key_and_one_query_only(spark, scratch):
+    src, table = os.path.join(scratch, "laps"), f"{scratch}/board"
+    os.makedirs(f"{scratch}/nothing")
+    assert live.live_positions(spark, f"{scratch}/nothing", f"{scratch}/empty", f"{scratch}/ck-empty").count() == 0
+    for rows in (LAPS_1, LAPS_2, LAPS_3):
+        _add_file(spark, src, rows, "lap_times")
+        live.live_positions(spark, src, table, f"{scratch}/ck")
+    stored = spark.read.parquet(table)
+    assert sorted((r.race_id, r.driver_id, r.last_lap) for r in stored.collect()) == [(1, 7, 2), (1, 8, 3), (2, 7, 1)]
+    with pytest.raises(StreamingQueryException, match="not kept by this query"):
+        live.live_positions(spark, src, table, f"{scratch}/ck-other")
+    assert spark.read.parquet(table).count() == 3
