@@ -77,16 +77,28 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.posexplode("prefix").alias("at", "word")).drop("prefix")
 
 
+def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs p with the words of both their sets, x and y; the sets are shuffled once for the two joins."""
+    x, y = sets.alias("x"), sets.alias("y")
+    return (pairs.alias("p").join(x, F.col("p.set") == F.col("x.set"))
+            .join(y, F.col("p.other") == F.col("y.set")))
+
+
 def _verified(later: DataFrame, earlier: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
     """The sets of the first postings that are similar to an earlier set of the second."""
     a, b = later.alias("a"), earlier.alias("b")
     pairs = (a.join(b, (F.col("a.first") > F.col("b.first")) & _may_match(threshold))
              .select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct())
-    # Both joins read the words by set, so that they are shuffled once for the two.
-    ours, theirs = full.alias("x"), full.alias("y")
     shared = F.size(F.array_intersect("x.words", "y.words"))
-    return (pairs.alias("p").join(ours, F.col("p.set") == F.col("x.set"))
-            .join(theirs, F.col("p.other") == F.col("y.set"))
+    # Sets differ by at least as many words as any part of them does. A quarter of the words
+    # rules out nearly all pairs of long lines, so that few carry all words through a shuffle.
+    quarter = full.select("set", F.size("words").alias("size"),
+                          F.filter("words", lambda h: h.bitwiseAND(F.lit(3)) == 0).alias("words"))
+    sizes = F.col("x.size") + F.col("y.size")
+    differ = F.size("x.words") + F.size("y.words") - 2 * shared
+    close = (_side_by_side(pairs, quarter).where(_enough((sizes - differ) / 2, sizes, threshold))
+             .select("p.set", "p.other"))
+    return (_side_by_side(close, full)
             .where(_enough(shared, F.size("x.words") + F.size("y.words"), threshold))
             .select("p.set").distinct())
 
