@@ -92,8 +92,10 @@ def _verified(later: DataFrame, earlier: DataFrame, full: DataFrame, threshold:
     shared = F.size(F.array_intersect("x.words", "y.words"))
     # Sets differ by at least as many words as any part of them does. A quarter of the words
     # rules out nearly all pairs of long lines, so that few carry all words through a shuffle.
-    quarter = full.select("set", F.size("words").alias("size"),
-                          F.filter("words", lambda h: h.bitwiseAND(F.lit(3)) == 0).alias("words"))
+    # Their top 15 bits will do: words that fall together only make sets look closer.
+    part = F.filter("words", lambda h: h.bitwiseAND(F.lit(3)) == 0)
+    quarter = full.select("set", F.size("words").alias("size"), F.array_distinct(
+        F.transform(part, lambda h: F.shiftright(h, 49).cast("short"))).alias("words"))
     sizes = F.col("x.size") + F.col("y.size")
     differ = F.size("x.words") + F.size("y.words") - 2 * shared
     close = (_side_by_side(pairs, quarter).where(_enough((sizes - differ) / 2, sizes, threshold))
