@@ -1,10 +1,11 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words, as spaces separate them. Words are ordered by rarity over the whole
-corpus, so two sets with a Jaccard similarity of at least the threshold share
-a word among the rarest few of each, their prefixes. Lines meet on those words
-only, and most pairs fall to bounds from their lengths, from the place of the
-shared word and from a parity bitmap before the similarity itself is checked.
+A line is the set of its words, as blanks separate them: the space and 0x09 to
+0x0D. Words are ordered by rarity over the whole corpus, so two sets with a
+Jaccard similarity of at least the threshold share a word among the rarest few
+of each, their prefixes. Lines meet on those words only, and most pairs fall to
+bounds from their lengths, from the place of the shared word and from a parity
+bitmap before the similarity itself is checked.
 Only DataFrame functions are used.
 """
 
@@ -21,16 +22,23 @@ SMALL = 1_000_000
 PLACE = ["_k", "_h", "_n"]
 
 
+def _spaced(text: Column) -> Column:
+    """The text with a space for every other blank that separates words within a line."""
+    for blank in "\t\x0b\x0c\r":  # texts without the character pass unchanged and uncopied
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return text
+
+
 def _words(line: Column) -> Column:
-    """Hashes of the line's distinct words."""
+    """Hashes of the spaced line's distinct words."""
     hashes = F.transform(F.split(line, " ", -1), lambda w: F.xxhash64(w))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each line with its document's key and text hash and its own number."""
+    """Each line, spaced, with its document's key and text hash and its own number."""
     return docs.select(F.col(key).alias("_k"), F.xxhash64(text).alias("_h"),
-                       F.posexplode(F.split(text, "\n", -1)).alias("_n", "line"))
+                       F.posexplode(F.split(_spaced(F.col(text)), "\n", -1)).alias("_n", "line"))
 
 
 def _rarity(docs: DataFrame, text: str) -> DataFrame:
@@ -38,7 +46,7 @@ def _rarity(docs: DataFrame, text: str) -> DataFrame:
 
     The levels stand in the top bits of longs, ready to be put before a word's hash.
     """
-    word = F.explode(F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ", -1))
+    word = F.explode(F.split(F.replace(_spaced(F.col(text)), F.lit("\n"), F.lit(" ")), " ", -1))
     counts = (docs.select(word.alias("w")).where("w <> ''")
               .groupBy(F.xxhash64("w").bitwiseAND(F.lit(BUCKETS - 1)).alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
     every = docs.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")

@@ -85,12 +85,15 @@ def test_line_dedup_equals_a_comparison_of_all_lines(spark):
         for line in lines:
             line[rng.randrange(len(line))] = rng.choice(vocabulary)
         docs.append((i, "\n".join(map(" ".join, lines)), "s", "x"))
+    for i, blank in enumerate(["\t", "\r", "\x0b", "\x0c", " \t"]):
+        near = [f"{blank}t{n}" for n in range(20) if n != i]
+        docs.append((50 + i, f"short line here{blank}\n{''.join(near)}\r\n{blank}\nonly{blank}{i}", "s", "x"))
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()}
     seen, expected = [], {}
     for doc_id, text, *_ in sorted(docs, key=lambda d: -1 if d[0] is None else d[0]):
         kept = []
         for line in (text or "").split("\n"):
-            words = set(line.split(" ")) - {""}
+            words = set(re.split(r"[\x20\x09-\x0D]", line)) - {""}
             if not words or not any(len(words & o) / len(words | o) >= 0.8 for o in seen):
                 kept.append(line)
             seen += [words] if words else []
