@@ -146,8 +146,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     likely = scratch.keep(first.drop("copies").join(broadcast_if_small(possible, SMALL), "set"), "likely")
     # Their words in full, to check the similarity itself.
     places = likely.select("set", "first.*")
-    full = scratch.keep(lines.join(broadcast_if_small(places, SMALL), PLACE)
-                        .select("set", _words(F.col("line")).alias("words")), "words")
+    line, place = lines.alias("l"), broadcast_if_small(places, SMALL).alias("p")
+    here = (F.col("l._k").eqNullSafe(F.col("p._k"))  # a document's key may be NULL
+            & (F.col("l._h") == F.col("p._h")) & (F.col("l._n") == F.col("p._n")))
+    full = scratch.keep(line.join(place, here).select("set", _words(F.col("line")).alias("words")), "words")
     # Most repeats already match the earliest set that has one of their words; only the
     # others are held against every earlier set.
     light = _postings(likely)

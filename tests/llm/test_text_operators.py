@@ -101,6 +101,13 @@ def test_line_dedup_equals_a_comparison_of_all_lines(spark):
     assert got == expected
 
 
+def test_lines_near_to_one_of_a_document_without_key_go(spark):
+    words = [f"w{i}" for i in range(30)]
+    docs = [(None, " ".join(words), "s", "x"), (1, " ".join(words[1:]), "s", "x"), (2, "other words", "s", "x")]
+    rows = line_dedup.without_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r.doc_id: r.text for r in rows} == {None: " ".join(words), 1: "", 2: "other words"}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(4)
     docs = [(i, "w " * rng.randint(0, 40), rng.choice(["a", "b", "b", "b", "c", None]), "x") for i in range(900)]
