@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from paddock.llm.vectors import matrix, some, unit, usable
 from paddock.operators.graph import connected_components
 from paddock.scratch import ScratchTables
 
-LEADING = 5
+FEWEST_LEADING = 5
 
 
 def choose_pivots(sample: np.ndarray, most: int, apart: float = 0.6) -> np.ndarray:
@@ -41,6 +42,22 @@ def choose_pivots(sample: np.ndarray, most: int, apart: float = 0.6) -> np.ndarr
     return chosen
 
 
+def how_many_lead(pivots: int) -> int:
+    """How many of a vector's nearest pivots name its lists.
+
+    The more pivots there are, the closer they stand and the easier near
+    vectors see them in another order; more of them then have to lead for two
+    such vectors to share a list as often.
+    """
+    return min(pivots, max(FEWEST_LEADING, 2 + ceil(log2(pivots) / 2)))
+
+
+def leading_pivots(vectors: np.ndarray, pivots: np.ndarray, leading: int) -> np.ndarray:
+    """The numbers of each unit vector's nearest pivots, in ascending order."""
+    near = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :leading]
+    return np.sort(near).astype(np.int32)
+
+
 def links_in(vectors: np.ndarray, tile: np.ndarray, seen: np.ndarray, pair: tuple[int, int],
              threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of one list with a cosine of at least the threshold.
@@ -66,8 +83,8 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", column: str = "embe
     n_links counts the other rows linked directly, equal vectors included;
     component_id is the smallest key reachable; kept marks that row. Vectors
     without a direction link with nothing. The number of pivots grows with the
-    square root of the number of distinct vectors, so that lists keep their
-    length. Rows without a key keep NULL and link with nothing.
+    square root of the number of distinct vectors, so that lists grow only with
+    the number of pivots that lead. Rows without a key keep NULL and link with nothing.
     """
     scratch = ScratchTables(vectors.sparkSession, "pivots")
     rows = vectors.select(F.col(key).alias("id"), F.col(column).alias("v"))
@@ -78,14 +95,14 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", column: str = "embe
     wanted = max(16, int(2 * total ** 0.5))
     sample = some(distinct, "id", "v", 2 * wanted, total)
     pivots = choose_pivots(unit(sample), wanted) if len(sample) else np.zeros((1, 1))
-    leading = min(LEADING, len(pivots))
+    leading = how_many_lead(len(pivots))
     if leading < 2:  # all directions are alike: everything meets in one list
         leading, pivots = 2, np.vstack([pivots, -pivots])
 
     def describe():
         def run(piece):
-            near = np.argsort(-(unit(matrix(piece.column(0))) @ pivots.T), axis=1, kind="stable")[:, :leading]
-            return [pa.array(list(np.sort(near).astype(np.int32)), pa.list_(pa.int32()))]
+            near = leading_pivots(unit(matrix(piece.column(0))), pivots, leading)
+            return [pa.array(list(near), pa.list_(pa.int32()))]
         return run
 
     described = with_columns(distinct, T.StructType().add("pivots", T.ArrayType(T.IntegerType())), describe)

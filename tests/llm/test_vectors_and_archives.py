@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from paddock.llm import embedding_dedup, neighbours, warc
+from paddock.llm.vectors import unit
 
 VECTORS = "vec_id long, embedding array<float>, score string"
 
@@ -59,6 +60,18 @@ def test_embedding_links_equal_a_comparison_of_all_pairs(spark, vectors):
     assert all(rows[i].kept and rows[i].n_links == 0 for i in rows if i >= 10_000)
 
 
+@pytest.mark.parametrize("count", [450, 10_000])
+def test_pairs_at_the_threshold_share_a_list_with_few_and_many_pivots(count):
+    rng = np.random.default_rng(6)
+    pivots, one, other = (unit(rng.standard_normal((n, 64))) for n in (count, 1000, 1000))
+    aside = unit(other - (other * one).sum(axis=1, keepdims=True) * one)
+    near = 0.95 * one + (1 - 0.95 ** 2) ** 0.5 * aside
+    leading = embedding_dedup.how_many_lead(count)
+    a, b = (embedding_dedup.leading_pivots(v, pivots, leading) for v in (one, near))
+    shared = (a[:, :, None] == b[:, None, :]).sum(axis=(1, 2))
+    assert (shared >= 2).mean() >= 0.99
+
+
 def test_empty_vector_tables(spark):
     none = spark.createDataFrame([], VECTORS)
     assert neighbours.nearest(none, none).count() == 0
