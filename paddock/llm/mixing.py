@@ -124,3 +124,12 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     """One row for each copy taken, with its ``position``, range-sorted by it."""
     return (mixed.withColumn("position", F.explode("positions")).drop("positions")
             .orderBy("position"))
+
+
+def by_first_position(mixed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row for each document, range-sorted by its first position, those not taken last.
+
+    The key orders documents of one position, so that the many without any do
+    not fall into one range.
+    """
+    return mixed.orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), key)

@@ -81,9 +81,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix with source weights 1, 2, 3 takes of every document."""
-    return mixing.mix(_table(spark, folder, "documents")).select(
+    """Words that a mix with source weights 1, 2, 3 takes of every document, in training order."""
+    mixed = mixing.mix(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "positions")
+    return mixing.by_first_position(mixed)
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from paddock.llm import bpe, language, line_dedup, mixing, quality, simhash
+from paddock.llm import bpe, language, line_dedup, mixing, quality, queries, simhash
 from paddock.llm.token_counts import TokenTree, count_through_edits, load
 
 DOCS = "doc_id long, text string, source string, size string"
@@ -136,6 +136,13 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert places.is_monotonic_increasing and places.between(0, 1).all()
 
 
+def test_source_mix_lists_every_document_in_training_order(spark, sf_mid):
+    rows = queries.source_mix(spark, sf_mid).collect()
+    firsts = [r.positions[0] if r.positions else 2 for r in rows]
+    assert firsts == sorted(firsts) and firsts[0] < 1 and firsts[-1] == 2
+    assert len({r.doc_id for r in rows}) == len(rows) == spark.read.parquet(f"{sf_mid}/documents.parquet").count()
+
+
 def test_models_do_well_on_rows_they_have_not_seen(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
