@@ -45,6 +45,12 @@ class ScratchTables:
             self._delete(old)
         return kept
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Keep ``df`` as the run's result, in a folder of its own, and delete all tables of this run."""
+        result = ScratchTables(self.spark, "result").keep(df, "table")
+        self.clear()
+        return result
+
     def clear(self) -> None:
         """Delete all tables of this run; none of them may be read any more."""
         self._delete(self.path)
