@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (bpe, embedding_dedup, language, line_dedup, mixing, neighbours, quality,
-                         simhash, warc)
+from paddock.llm import (bpe, credentials, embedding_dedup, fill_in_middle, language, lexical_search,
+                         line_dedup, mixing, neighbours, quality, simhash, warc)
 from paddock.llm.batches import held_out
 from paddock.session import new_scratch_path
 
@@ -90,3 +90,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one."""
     return line_dedup.without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def found_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the plain kinds, and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = credentials.find(docs, column="spans").drop("text")
+    plain = F.filter("spans", lambda s: s["kind"].isin(credentials.STRONG))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, credentials.STRONG),
+                        F.sha2(credentials.listed(plain), 256).alias("base_sha256"),
+                        credentials.listed(F.col("spans")).alias("spans"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as fill-in-the-middle text, and digests of it and of the text restored from it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    moved = fill_in_middle.rearrange(docs).drop("text")
+    return moved.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
