@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paddock.versions import VersionedTable, live_folder
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -29,26 +31,45 @@ class Lake:
         return f"{self.presentation.rstrip('/')}/{name}"
 
 
+def stage_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a version of a table that no reader sees yet; return the version's name.
+
+    With ``partition_by`` the version gets one folder per key value. Rows are
+    first dealt out by that key, so that each folder is written by one task:
+    keys are races or seasons, none of which is large. A write that fails leaves
+    nothing behind.
+    """
+    table = VersionedTable(df.sparkSession, path.rstrip("/"))
+    version = table.new_version()
+    if partition_by:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    try:
+        df.write.partitionBy(*partition_by).parquet(table.folder(version))
+    except Exception:
+        table.discard(version)
+        raise
+    return version
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table with ``df``: the whole table, never appended to.
 
-    With ``partition_by`` the table gets one folder per key value and the
-    overwrite is static, so partitions absent from the new data disappear
-    too. Rows are first dealt out by the partition key, so that each folder is
-    written by one task: keys are races or seasons, none of which is large.
+    The table changes in one step once all files are written, so partitions
+    absent from the new data disappear too, and a failed write changes nothing.
+    Earlier versions stay for those who still read them.
     """
-    writer_df = df
-    if partition_by:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = df.repartition(tasks, *partition_by)
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    version = stage_snapshot(df, path, partition_by)
+    VersionedTable(df.sparkSession, path.rstrip("/")).publish(version)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Put ``df`` in place of the partitions whose keys it holds; files of all others stay as they are."""
+    (df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+     .option("partitionOverwriteMode", "dynamic").parquet(live_folder(df.sparkSession, path)))
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table written by ``write_snapshot``.
+    """Read a table as it is now; a later ``write_snapshot`` does not disturb the reader.
 
     Passing the schema keeps partition columns at their declared type and
     position instead of Spark's inferred type, and lets an empty table read
@@ -57,4 +78,4 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None =
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(live_folder(spark, path) or path)

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.plans.datasets import SPECS
-from paddock.scratch import path_exists
-from paddock.sources.lake import read_snapshot
+from paddock.sources.lake import read_snapshot, write_snapshot
 from paddock.sources.schemas import RAW_SCHEMAS
 from paddock.streaming.keyed_table import read_current, upsert_into
+from paddock.versions import live_folder
 
 
 def feed_stream(spark: SparkSession, source_dir: str, name: str,
@@ -65,12 +65,17 @@ def append_new_laps(batch: DataFrame, table_path: str, data_source: str) -> None
     spark = batch.sparkSession
     rows = batch.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
                         "position", "time", "milliseconds").dropDuplicates(LAP_KEY)
-    if path_exists(spark, table_path):
+    folder = live_folder(spark, table_path)
+    if folder:
         races = rows.select("race_id").distinct()
         held = read_snapshot(spark, table_path, SPECS["lap_times"].schema)
         rows = rows.join(held.join(races, "race_id", "left_semi").select(*LAP_KEY), LAP_KEY, "left_anti")
-    (rows.withColumn("ingestion_date", F.current_timestamp()).withColumn("data_source", F.lit(data_source))
-     .select(*SPECS["lap_times"].schema.names).write.mode("append").parquet(table_path))
+    rows = (rows.withColumn("ingestion_date", F.current_timestamp()).withColumn("data_source", F.lit(data_source))
+            .select(*SPECS["lap_times"].schema.names))
+    if folder:
+        rows.write.mode("append").parquet(folder)
+    else:
+        write_snapshot(rows, table_path)
 
 
 def start_lap_times_ingest(spark: SparkSession, source_dir: str, table_path: str,
@@ -119,7 +124,7 @@ def live_positions(spark: SparkSession, source_dir: str, table_path: str,
     start_live_positions(spark, source_dir, table_path, checkpoint_path,
                          max_files_per_trigger).awaitTermination()
     board = latest_positions(feed_stream(spark, source_dir, "lap_times"))
-    return read_current(spark, table_path, board.schema)
+    return read_current(spark, table_path, board.schema, ["race_id", "driver_id"])
 
 
 # --- running fastest lap ------------------------------------------------------------
@@ -144,7 +149,7 @@ def running_fastest_lap(spark: SparkSession, source_dir: str, table_path: str,
     start_running_fastest_lap(spark, source_dir, table_path, checkpoint_path,
                               max_files_per_trigger).awaitTermination()
     board = fastest_so_far(feed_stream(spark, source_dir, "lap_times"))
-    return read_current(spark, table_path, board.schema)
+    return read_current(spark, table_path, board.schema, ["race_id"])
 
 
 # --- live driver standings ------------------------------------------------------------
@@ -179,7 +184,7 @@ def live_driver_standings(spark: SparkSession, source_dir: str, races: DataFrame
     start_live_driver_standings(spark, source_dir, races, table_path, checkpoint_path,
                                 max_files_per_trigger).awaitTermination()
     board = season_totals(feed_stream(spark, source_dir, "results"), races)
-    return read_current(spark, table_path, board.schema)
+    return read_current(spark, table_path, board.schema, ["race_year", "driver_id"])
 
 
 # --- live pit-stop counts ---------------------------------------------------------------
@@ -204,4 +209,4 @@ def pit_stop_counts(spark: SparkSession, source_dir: str, table_path: str,
     start_pit_stop_counts(spark, source_dir, table_path, checkpoint_path,
                           max_files_per_trigger).awaitTermination()
     board = stop_counts(feed_stream(spark, source_dir, "pit_stops"))
-    return read_current(spark, table_path, board.schema)
+    return read_current(spark, table_path, board.schema, ["race_id"])

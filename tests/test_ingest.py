@@ -9,10 +9,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import ingest
-from paddock.sources.lake import Lake
+from paddock.sources.lake import Lake, read_snapshot, write_snapshot
+from paddock.versions import live_folder
 
 AT = dt.datetime(2024, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -79,7 +81,7 @@ def test_races_timestamp_and_season_folders(spark, scratch):
     assert df.columns[-1] == "race_year"
     got = {r.race_id: r.race_timestamp for r in df.collect()}
     assert got[10] is not None and got[11] is None and got[12] is None and got[13] is None
-    folders = sorted(os.listdir(lake.processed_path("races")))
+    folders = sorted(os.listdir(live_folder(spark, lake.processed_path("races"))))
     assert [f for f in folders if f.startswith("race_year=")] == ["race_year=2019",
                                                                   "race_year=2020"]
 
@@ -91,7 +93,7 @@ def test_rerun_replaces_and_drops_absent_partitions(spark, scratch):
            "raceId,year,round,circuitId,name,date,time,url\n20,2021,1,1,X,2021-01-01,10:00:00,u\n")
     again = ingest.ingest_races(spark, lake, load_time=AT)
     assert [r.race_id for r in again.collect()] == [20]
-    assert not [f for f in os.listdir(lake.processed_path("races")) if "2019" in f or "2020" in f]
+    assert not [f for f in os.listdir(live_folder(spark, lake.processed_path("races"))) if "2019" in f or "2020" in f]
 
 
 def test_drivers_flatten_name_and_keep_copies(spark, scratch):
@@ -108,7 +110,7 @@ def test_results_partitioned_by_race_and_typed(spark, scratch):
     r = {x.result_id: x for x in df.collect()}
     assert r[1].points == 25.5 and r[1].milliseconds == 5400123.0
     assert r[2].position is None and r[2].time == "\\N" and r[2].fastest_lap_speed is None
-    assert sorted(f for f in os.listdir(lake.processed_path("results"))
+    assert sorted(f for f in os.listdir(live_folder(spark, lake.processed_path("results")))
                   if f.startswith("race_id=")) == ["race_id=10", "race_id=11"]
 
 
@@ -146,3 +148,17 @@ def test_results_accept_either_spelling_of_milliseconds(spark, scratch):
            '"milliseconds":5400900.0}\n')
     got = {r.result_id: r.milliseconds for r in ingest.ingest_results(spark, lake).collect()}
     assert got == {5: 5400500.0, 6: 5400900.0}
+
+
+def test_a_failed_load_leaves_the_old_table_readable(spark, scratch):
+    table = f"{scratch}/table"
+    write_snapshot(spark.range(5), table)
+    before = read_snapshot(spark, table)
+    broken = spark.range(1000).selectExpr("CASE WHEN id = 999 THEN raise_error('made to fail') ELSE id END AS id")
+    with pytest.raises(Exception, match="made to fail"):
+        write_snapshot(broken.repartition(4), table)
+    assert read_snapshot(spark, table).count() == 5
+    assert len(os.listdir(f"{table}/_versions")) == 1
+    # A reader who began before a later load still finds its rows, and a table may be built from itself.
+    write_snapshot(read_snapshot(spark, table).where("id < 2"), table)
+    assert (before.count(), read_snapshot(spark, table).count()) == (5, 2)

@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from paddock.plans import ingest
 from paddock.sources.lake import Lake
 from paddock.sources.schemas import RAW_SCHEMAS
-from paddock.streaming import live
+from paddock.streaming import keyed_table, live
+from paddock.streaming.keyed_table import read_current
+from paddock.versions import VersionedTable
 
 LAPS_1 = [(1, 7, 1, 3, "1:31.000", 91000), (1, 7, 2, 2, "1:30.000", 90000)]
 LAPS_2 = [(1, 7, 2, 2, "1:30.000", 90000), (1, 8, 1, 1, "1:29.000", 89000)]
@@ -101,8 +103,39 @@ def test_board_table_holds_one_row_per_key_and_one_query_only(spark, scratch):
     for rows in (LAPS_1, LAPS_2, LAPS_3):
         _add_file(spark, src, rows, "lap_times")
         live.live_positions(spark, src, table, f"{scratch}/ck")
-    stored = spark.read.parquet(table)
-    assert sorted((r.race_id, r.driver_id, r.last_lap) for r in stored.collect()) == [(1, 7, 2), (1, 8, 3), (2, 7, 1)]
+    schema = live.latest_positions(spark.read.schema(RAW_SCHEMAS["lap_times"]).parquet(src)).schema
+    stored = lambda: read_current(spark, table, schema, ["race_id", "driver_id"])
+    assert sorted((r.race_id, r.driver_id, r.last_lap) for r in stored().collect()) == [(1, 7, 2), (1, 8, 3), (2, 7, 1)]
     with pytest.raises(StreamingQueryException, match="not kept by this query"):
         live.live_positions(spark, src, table, f"{scratch}/ck-other")
-    assert spark.read.parquet(table).count() == 3
+    assert stored().count() == 3
+
+
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_a_stop_around_publishing_loses_no_row(spark, scratch, monkeypatch, after_publishing):
+    src, table, publish = f"{scratch}/laps", f"{scratch}/board", VersionedTable.publish
+    run = lambda: sorted(map(tuple, live.live_positions(spark, src, table, f"{scratch}/ck", max_files_per_trigger=1).collect()))
+
+    def stop(self, version):
+        if after_publishing:
+            publish(self, version)
+        raise RuntimeError("stopped here")
+
+    _add_file(spark, src, LAPS_1, "lap_times")
+    run()
+    _add_file(spark, src, LAPS_3, "lap_times")
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "publish", stop)
+        with pytest.raises(StreamingQueryException, match="stopped here"):
+            run()
+    assert run() == [(1, 7, 2, 2), (1, 8, 3, 1), (2, 7, 1, 1)]
+
+
+def test_merged_versions_hold_the_same_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_AFTER", 2)
+    src, table = f"{scratch}/laps", f"{scratch}/board"
+    for lap in range(1, 12):
+        _add_file(spark, src, [(1, lap % 3, lap, lap, "\\N", None)], "lap_times")
+    board = live.live_positions(spark, src, table, f"{scratch}/ck", max_files_per_trigger=1)
+    assert sorted(map(tuple, board.collect())) == [(1, 0, 9, 9), (1, 1, 10, 10), (1, 2, 11, 11)]
+    assert len(os.listdir(f"{table}/_versions")) < 9
