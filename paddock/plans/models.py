@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.effects import additive_effects
 from paddock.plans.feed_tables import feed_table, races_table
+from paddock.plans.racing import qualifying_best_time
+from paddock.scratch import ScratchTables
 
 
 def finish_position_regression(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -26,6 +29,24 @@ def finish_position_regression(spark: SparkSession, feed_dir: str) -> DataFrame:
         F.regr_intercept("y", "x").alias("intercept"))
 
 
+def driver_car_effects(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Driver skill apart from car speed, from each entry's gap to the race's best qualifying lap.
+
+    A car is a team in one season. Drivers who change teams, and teammates who
+    share a car, tell the two sides apart. Effects are in percent of the best
+    lap, negative is faster.
+    """
+    entry = feed_table(spark, feed_dir, "qualifying", once=True).select("qualify_id", "constructor_id")
+    races = races_table(spark, feed_dir).select("race_id", "race_year")
+    timed = (qualifying_best_time(spark, feed_dir).where(F.col("best_ms") > 0)
+             .join(entry, "qualify_id").join(races, "race_id"))
+    best = timed.groupBy("race_id").agg(F.min("best_ms").alias("_race_best"))
+    gaps = timed.join(best, "race_id").withColumn("gap", 100 * (F.col("best_ms") / F.col("_race_best") - 1))
+    effects = additive_effects(gaps, ["driver_id"], ["constructor_id", "race_year"], "gap")
+    return effects.select(F.when(F.col("driver_id").isNull(), "car").otherwise("driver").alias("kind"),
+                          F.coalesce("driver_id", "constructor_id").alias("id"), "race_year", "entries", "effect")
+
+
 # --- reference SQL (DuckDB, over the raw feed tables as views) ---------------
 
 FINISH_POSITION_REGRESSION_SQL = """
@@ -102,25 +123,27 @@ def points_finish_classifier(spark: SparkSession, feed_dir: str,
     Seasons before the last ``held_out_seasons`` train the model (MLlib's
     distributed optimiser); every entry of the held-out seasons is scored.
     Output: one row per held-out entry with its label, probability of
-    scoring points and 0/1 prediction.
+    scoring points and 0/1 prediction. Without earlier seasons there is nothing
+    to learn from and the result is empty.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    entries = _entries_with_features(spark, feed_dir)
-    last = entries.agg(F.max("race_year")).scalar()
-    cutoff = last - held_out_seasons
+    scratch = ScratchTables(spark, "points-finish")
+    entries = scratch.keep(_entries_with_features(spark, feed_dir), "entries")
+    cutoff = (entries.agg(F.max("race_year")).first()[0] or 0) - held_out_seasons
     train = entries.where(F.col("race_year") <= cutoff)
     test = entries.where(F.col("race_year") > cutoff)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select("result_id", "race_id", "driver_id", "race_year", *FEATURES,
-                         F.col("label").cast("int").alias("scored_points"),
-                         vector_to_array("probability")[1].alias("probability"),
-                         F.col("prediction").cast("int").alias("predicted"))
+    if train.isEmpty():
+        scored = test.limit(0).withColumns({"_scored": F.lit(0.0), "prediction": F.lit(0.0)})
+    else:
+        pipeline = Pipeline(stages=[
+            VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)])
+        scored = pipeline.fit(train).transform(test).withColumn("_scored", vector_to_array("probability")[1])
+    return scratch.finish(scored.select(
+        "result_id", "race_id", "driver_id", "race_year", *FEATURES, F.col("label").cast("int").alias("scored_points"),
+        F.col("_scored").alias("probability"), F.col("prediction").cast("int").alias("predicted")))

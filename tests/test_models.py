@@ -1,7 +1,11 @@
 """Forecast against a brute-force version; classifier by held-out accuracy."""
 
+import random
+
 import numpy as np
+import pytest
 
+from paddock.operators.effects import additive_effects
 from paddock.plans import models, racing
 from paddock.sources.schemas import RAW_SCHEMAS
 from tests import oracle
@@ -43,3 +47,54 @@ def test_classifier_ranks_and_scores_held_out_seasons(spark, sf_mid):
     log_loss = -np.mean(y * np.log(q) + (1 - y) * np.log(1 - q))
     constant = -np.mean(y * np.log(rate) + (1 - y) * np.log(1 - rate))
     assert log_loss < constant
+
+
+def test_classifier_without_results_gives_no_rows(spark, sf_small, scratch):
+    for name in ("results", "races", "qualifying"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert models.points_finish_classifier(spark, scratch).count() == 0
+
+
+def _dense_effects(rows):
+    """Effects of all left and right keys by solving the normal equations as one dense system."""
+    keys = sorted({("l", a) for a, _, _ in rows} | {("r", b) for _, b, _ in rows})
+    at = {key: i for i, key in enumerate(keys)}
+    x = np.zeros((len(rows), len(keys)))
+    for i, (a, b, _) in enumerate(rows):
+        x[i, at["l", a]] = x[i, at["r", b]] = 1
+    y = np.array([v for *_, v in rows])
+    solved = np.linalg.solve(x.T @ x + np.eye(len(keys)), x.T @ (y - y.mean()))
+    return {key: (int(x[:, at[key]].sum()), solved[at[key]]) for key in keys}
+
+
+def test_effects_equal_a_dense_solution(spark):
+    rng = random.Random(3)
+    # One left key holds a third of all rows, some keys meet nobody else, and pairs repeat.
+    rows = [(0 if rng.random() < 0.3 else rng.randrange(40), rng.randrange(25), rng.gauss(5, 2)) for _ in range(600)]
+    rows += [(900 + i, 900 + i, float(i)) for i in range(3)]
+    frame = spark.createDataFrame(rows + [(None, 1, 99.0), (1, None, 99.0), (1, 1, None)], "a long, b long, v double")
+    got = {("r", e.b) if e.a is None else ("l", e.a): (e.entries, e.effect)
+           for e in additive_effects(frame, ["a"], ["b"], "v").collect()}
+    expected = _dense_effects(rows)
+    assert got.keys() == expected.keys()
+    for key, (entries, effect) in expected.items():
+        assert got[key][0] == entries and got[key][1] == pytest.approx(effect, abs=1e-6)
+    assert additive_effects(frame.limit(0), ["a"], ["b"], "v").count() == 0
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        additive_effects(frame, ["a"], ["b"], "v", max_steps=2)
+
+
+def test_driver_and_car_effects_fit_the_qualifying_gaps(spark, data_root):
+    odd = f"{data_root}/odd"
+    gaps = oracle.duck(odd).sql(f"""
+        WITH b AS (SELECT DISTINCT q.*, x.constructorId, ra.year FROM ({racing.QUALIFYING_BEST_TIME_SQL}) q
+                   JOIN qualifying x ON x.qualifyId = q.qualify_id JOIN races ra ON ra.raceId = q.race_id WHERE best_ms > 0)
+        SELECT driver_id, (constructorId, year), 100 * (best_ms / min(best_ms) OVER (PARTITION BY race_id) - 1) FROM b""")
+    expected = _dense_effects([(d, tuple(car.values()) if isinstance(car, dict) else tuple(car), gap)
+                               for d, car, gap in gaps.fetchall()])
+    rows = models.driver_car_effects(spark, odd).collect()
+    assert len(rows) == len(expected) > 10
+    for r in rows:
+        entries, effect = expected[("l", r.id) if r.kind == "driver" else ("r", (r.id, r.race_year))]
+        assert r.entries == entries and r.effect == pytest.approx(effect, abs=1e-6)
+        assert (r.race_year is None) == (r.kind == "driver")
