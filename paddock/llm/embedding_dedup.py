@@ -9,6 +9,7 @@ meets in one shares at least two. Candidates are then verified by cosine.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import ceil, log2
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from paddock.llm.batches import with_columns
 from paddock.llm.tiles import spanning, tiled
-from paddock.llm.vectors import matrix, some, unit, usable
+from paddock.llm.vectors import by_length, matrix, some, unit
 from paddock.operators.graph import connected_components
 from paddock.scratch import ScratchTables
 
@@ -82,13 +83,22 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", column: str = "embe
 
     n_links counts the other rows linked directly, equal vectors included;
     component_id is the smallest key reachable; kept marks that row. Vectors
-    without a direction link with nothing. The number of pivots grows with the
+    without a direction link with nothing, others only with those as long. The number of pivots grows with the
     square root of the number of distinct vectors, so that lists grow only with
     the number of pivots that lead. Rows without a key keep NULL and link with nothing.
     """
     scratch = ScratchTables(vectors.sparkSession, "pivots")
     rows = vectors.select(F.col(key).alias("id"), F.col(column).alias("v"))
-    sound = usable(rows.where(F.col("id").isNotNull()), "v")
+    sound = by_length(rows.where(F.col("id").isNotNull()), "v")
+    matched = reduce(DataFrame.unionAll, [_linked(scratch, s, threshold) for s in sound.values()])
+    lone = (rows.join(matched.select(F.col("id").alias("_id")).distinct(), F.col("id") == F.col("_id"), "left_anti")
+            .select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")))
+    return matched.unionAll(lone).select(F.col("id").alias(key), "n_links", "component_id",
+                                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def _linked(scratch: ScratchTables, sound: DataFrame, threshold: float) -> DataFrame:
+    """The id, number of links and smallest reachable id of each vector of one length."""
     distinct = scratch.keep(sound.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
                             "distinct")
     total = distinct.count()
@@ -138,8 +148,4 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", column: str = "embe
                .join(reached, distinct["id"] == reached["node"], "left")
                .select(F.col("v").alias("_v"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component_id", "id").alias("component_id")))
-    matched = sound.join(classes, sound["v"] == classes["_v"]).select("id", "n_links", "component_id")
-    lone = (rows.join(matched.select(F.col("id").alias("_id")).distinct(), F.col("id") == F.col("_id"), "left_anti")
-            .select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")))
-    return matched.unionAll(lone).select(F.col("id").alias(key), "n_links", "component_id",
-                                         (F.col("id") == F.col("component_id")).alias("kept"))
+    return sound.join(classes, sound["v"] == classes["_v"]).select("id", "n_links", "component_id")

@@ -59,7 +59,7 @@ def _position(words: Column) -> Column:
     where a equals b.
     """
     a, b = F.col("_mix_start"), F.col("_mix_end")
-    area = words / F.col("_mix_target") * (a + b) / 2
+    area = words / F.nullif("_mix_target", F.lit(0.0)) * (a + b) / 2
     return F.least(F.lit(1.0), 2 * area / (a + F.sqrt(F.greatest(F.lit(0.0), a * a + 2 * (b - a) * area))))
 
 
@@ -72,8 +72,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id",
     documents together. Documents follow each other in an order fixed by a
     hash of their key and text, whole, up to three times, until the source's
     target is nearest; ``positions`` has one entry for each copy taken. NULL
-    texts are empty: they take no words and enter at most once. NULL is a
-    source of its own. Result columns replace those of the same names.
+    texts are empty: they take no words and enter at most once. A source without
+    words has target 0, and none of its documents enter. NULL is a source of its own. Result columns replace those of the same names.
     """
     scratch = ScratchTables(docs.sparkSession, "mixing")
     results = ("size", "source_size", "target", "taken", "positions")
@@ -107,12 +107,13 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id",
     begun = F.col("_mix_offset") + F.coalesce(F.sum("_mix_size").over(within), F.lit(0))
     # A copy is taken if more than half of it lies before the target.
     middle = F.col("_mix_begin") + F.col("_mix_size") / 2
-    copies = F.ceil((F.col("_mix_target") - middle) / F.col("_mix_total"))
+    copies = F.when(F.col("_mix_total") == 0, 0).otherwise(
+        F.ceil((F.col("_mix_target") - middle) / F.nullif("_mix_total", F.lit(0))))
     most = F.when(F.col("_mix_size") == 0, 1).otherwise(MOST_COPIES)
     turns = F.filter(F.array(*map(F.lit, range(MOST_COPIES))), lambda turn: turn < F.col("_mix_copies"))
     kept = [F.col(c) for c in docs.columns if c.lower() not in results]
     return (sized.join(plan, place).withColumn("_mix_begin", begun)
-            .withColumn("_mix_copies", F.greatest(F.lit(0), F.least(most, F.coalesce(copies, F.lit(1)))))
+            .withColumn("_mix_copies", F.greatest(F.lit(0), F.least(most, copies)))
             .select(*kept, F.col("_mix_size").alias("size"), F.col("_mix_total").alias("source_size"),
                     F.col("_mix_target").alias("target"),
                     (F.col("_mix_size") * F.col("_mix_copies")).cast("long").alias("taken"),

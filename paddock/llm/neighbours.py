@@ -10,7 +10,7 @@ farther away than what the query already has.
 
 from __future__ import annotations
 
-from math import ceil
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.llm.batches import with_columns
-from paddock.llm.vectors import matrix, some, unit, usable
+from paddock.llm.vectors import by_length, matrix, some, unit
 from paddock.scratch import ScratchTables
 
-LISTS = 64
 SAMPLE = 16_384
+FEWEST_IN_LIST = 16  # sampled vectors that a centre is learnt from
+TRIALS = 512
 BLOCK = 2048
 
 
@@ -40,6 +41,27 @@ def centres(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray:
     return found
 
 
+def how_many_lists(total: int, sampled: int) -> int:
+    """Lists grow with the square root of the table, as far as the sample can tell their centres apart."""
+    return max(1, min(sampled // FEWEST_IN_LIST, max(sampled // 256, int(total ** 0.5 / 3.5))))
+
+
+def how_many_visits(sample: np.ndarray, middle: np.ndarray, k: int, share: float) -> int:
+    """How many lists a query must visit to meet this share of its ``k`` nearest, measured within the sample.
+
+    Neighbours within a sample are farther away than those in the whole table,
+    and so are their lists: the number errs on the safe side.
+    """
+    if len(middle) == 1 or len(sample) <= k:
+        return len(middle)
+    asked = sample[np.random.default_rng(13).permutation(len(sample))[:TRIALS]]
+    nearest = np.argpartition(-(asked @ sample.T), k, axis=1)[:, :k + 1]  # the query is among them
+    home = (sample @ middle.T).argmax(axis=1)[nearest]
+    turn = np.argsort(np.argsort(-(asked @ middle.T), axis=1, kind="stable"), axis=1)
+    visit = np.sort(np.take_along_axis(turn, home, axis=1), axis=1)[:, 1:]  # its own list comes first
+    return int(np.quantile(visit, share, method="higher")) + 1
+
+
 def scan(queries: np.ndarray, vectors: np.ndarray, k: int, doubt: float) -> tuple[np.ndarray, ...]:
     """Query row, vector row and cosine of each query's candidates that no test abandoned.
 
@@ -71,24 +93,33 @@ def scan(queries: np.ndarray, vectors: np.ndarray, k: int, doubt: float) -> tupl
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id",
-            column: str = "embedding", probe: float = 0.75, doubt: float = 2.1) -> DataFrame:
+            column: str = "embedding", recall: float = 0.97, doubt: float = 2.1) -> DataFrame:
     """The ``k`` vectors found nearest to each query: query_id, rank from 1, the vector's key, score.
 
-    ``probe`` is the share of lists that each query visits; every vector is in
-    one list. Directions without structure need a large share, clustered ones
-    a small one. Rank follows cosine in double precision, then the smaller
-    key. A query never finds rows with its own key. Rows without a key and
-    vectors without a direction take no part.
+    Every vector is in one list. Each query visits as many as a trial on a
+    sample needed to meet the share ``recall`` of the nearest: nearly all for
+    directions without structure, few for clustered ones. Rank follows cosine in
+    double precision, then the smaller key. A query never finds rows with its
+    own key. Rows without a key and vectors without a direction take no part;
+    vectors of different lengths never meet.
     """
     scratch = ScratchTables(vectors.sparkSession, "neighbours")
-    pick = lambda df: usable(df.where(F.col(key).isNotNull()).select(
+    pick = lambda df: by_length(df.where(F.col(key).isNotNull()).select(
         F.col(key).alias("id"), F.col(column).alias("v")), "v")
     rows, asked = pick(vectors), pick(queries)
+    met = [n for n in rows if n in asked] or [next(iter(rows))]
+    return reduce(DataFrame.unionAll, [
+        _nearest(scratch, rows[n], asked.get(n, rows[n].limit(0)), k, key, recall, doubt) for n in met])
+
+
+def _nearest(scratch: ScratchTables, rows: DataFrame, asked: DataFrame, k: int, key: str, recall: float,
+             doubt: float) -> DataFrame:
+    """The result for vectors of one length."""
     total = rows.count()
     sample = unit(some(rows, "id", "v", SAMPLE, total))
-    lists = max(1, min(LISTS, len(sample) // 256))
+    lists = how_many_lists(total, len(sample))
     middle = centres(sample, lists) if len(sample) else np.zeros((1, 1))
-    visits = max(1, ceil(probe * lists))
+    visits = how_many_visits(sample, middle, k, recall)
 
     def order(most):
         def run(piece):

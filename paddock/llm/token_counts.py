@@ -23,6 +23,8 @@ from paddock.llm.batches import text_of, with_columns
 # How byte-level vocabularies cut text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF = 16
+# The longest contraction: this many characters after a mark decide where its pre-token ends.
+AHEAD = 2
 MEMO = 500_000
 
 
@@ -129,6 +131,13 @@ class TokenTree:
             leaf += step
         return leaf if 0 <= leaf < len(self.leaves) else None
 
+    def _ahead(self, leaf: int) -> str:
+        """The first characters after a leaf."""
+        text = ""
+        while len(text) < AHEAD and (after := self._around(leaf, 1)) is not None:
+            leaf, text = after, text + self.leaves[after]
+        return text[:AHEAD]
+
     def edit(self, at: int, removed: int, added: str) -> None:
         """Replace ``removed`` characters from position ``at`` by ``added``; both are kept within the text."""
         size = int(self.sums[1, 0])
@@ -137,14 +146,14 @@ class TokenTree:
         first, offset = self._find(at)
         last, end = self._find(at + removed)
         # The pre-token before the edit may grow into it, so the leaf before belongs to the context.
-        before = self._around(first, -1)
-        lead = self.leaves[before] if before is not None else ""
-        begin = before if before is not None else first
+        begin, lead = first, ""
+        while len(lead) < AHEAD and (before := self._around(begin, -1)) is not None:
+            begin, lead = before, self.leaves[before] + lead
         new = lead + self.leaves[first][:offset] + added + self.leaves[last][end:]
         settled = len(new) - len(self.leaves[last][end:])  # from here on the text is as it was
         while True:
             follower = self._around(last, 1)
-            parts = self.counter.cut(new + (self.leaves[follower][0] if follower is not None else ""))
+            parts = self.counter.cut(new + self._ahead(last))
             ends = np.cumsum([len(p) for p in parts])
             if follower is None or len(new) in ends and settled < len(new):
                 break  # the old boundary after the region is a boundary again

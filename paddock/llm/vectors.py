@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame, column: str) -> DataFrame:
-    """Rows whose vector has a direction.
+def by_length(vectors: DataFrame, column: str) -> dict[int, DataFrame]:
+    """Rows whose vector has a direction, one table for each length of vectors, of which there are few.
 
-    Drops vectors that are NULL, all zero, or hold a NULL or non-finite
-    component, and those whose length is not the most common one.
+    Vectors that are NULL, all zero, or hold a NULL or non-finite component have
+    none. If no row is left, the one table is empty.
     """
     v = F.col(column)
     sound = vectors.where(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                           & F.exists(v, lambda x: x != 0))
-    length = sound.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return sound.where(F.size(column) == (length.n if length else 0))
+    lengths = sorted(r.n for r in sound.select(F.size(column).alias("n")).distinct().collect())
+    return {n: sound.where(F.size(column) == n) for n in lengths or [0]}
 
 
 def matrix(column: pa.Array) -> np.ndarray:

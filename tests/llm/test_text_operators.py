@@ -33,7 +33,7 @@ def test_bpe_equals_the_tokenizers_library(spark):
 
 def test_edited_counts_equal_a_fresh_count(spark):
     counter, rng = load(RANKS), random.Random(1)
-    parts = ["a", "b ", " ", "  ", "\n", "don't", "'s", "12", "!?", "é", "ab cd ", "x" * 30]
+    parts = ["a", "b ", " ", "  ", "\n", "don't", "'s", "'re", "'ll", "'", "!'v", "e", "12", "!?", "é", "ab cd ", "x" * 30]
     for _ in range(200):
         text = "".join(rng.choices(parts, k=rng.choice([0, 1, 300])))
         tree = TokenTree(counter, text, *counter.chunks(pa.array([text]))[0])
@@ -136,6 +136,15 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert places.is_monotonic_increasing and places.between(0, 1).all()
 
 
+def test_sources_without_words_are_left_out_of_the_mix(spark):
+    docs = [(1, "a b c", "full", "x"), (2, "d", "full", "x"), (3, None, "bare", "x"), (4, "", "bare", "x"), (5, " ", None, "x")]
+    rows = {r.doc_id: r for r in mixing.mix(spark.createDataFrame(docs, DOCS)).collect()}
+    assert [(rows[i].target, rows[i].taken, rows[i].positions) for i in (3, 4, 5)] == [(0, 0, [])] * 3
+    assert rows[1].target == 4 and rows[1].taken + rows[2].taken == 4
+    bare = mixing.mix(spark.createDataFrame(docs[2:], DOCS)).collect()
+    assert {(r.target, r.taken) for r in bare} == {(0, 0)}
+
+
 def test_source_mix_lists_every_document_in_training_order(spark, sf_mid):
     rows = queries.source_mix(spark, sf_mid).collect()
     firsts = [r.positions[0] if r.positions else 2 for r in rows]

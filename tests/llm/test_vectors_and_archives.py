@@ -48,6 +48,30 @@ def test_neighbours_have_high_recall_and_exact_scores(spark, vectors):
     assert hits >= 0.9 * 5 * len(queries)
 
 
+def test_few_lists_suffice_for_clustered_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    centre = rng.standard_normal((40, 16))
+    rows = (np.repeat(centre, 100, axis=0) + 0.2 * rng.standard_normal((4000, 16))).astype(np.float32)
+    visited, measure = [], neighbours.how_many_visits
+    monkeypatch.setattr(neighbours, "how_many_lists", lambda total, sampled: 30)
+    monkeypatch.setattr(neighbours, "how_many_visits", lambda *a: visited.append(measure(*a)) or visited[-1])
+    frame = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(rows)], VECTORS)
+    found = neighbours.nearest(frame, frame.where("vec_id % 50 = 0")).collect()
+    cosine = _cosines(rows)
+    hits = sum(cosine[r.query_id, r.vec_id] >= np.sort(np.delete(cosine[r.query_id], r.query_id))[-5] - 1e-9 for r in found)
+    assert visited[0] <= 10 and hits >= 0.9 * 5 * 80
+
+
+def test_vectors_of_each_length_keep_to_themselves(spark, vectors):
+    short = [(20_000, [1.0, 2.0], "x"), (20_001, [1.0, 2.0], "x"), (20_002, [2.0, -1.0], "x"), (20_003, [2.0, 4.0], "x")]
+    frame = _frame(spark, vectors).unionByName(spark.createDataFrame(short, VECTORS))
+    rows = {r.vec_id: r for r in embedding_dedup.near_duplicates(frame).collect()}
+    assert [(rows[i].n_links, rows[i].component_id) for i in range(20_000, 20_004)] == [
+        (2, 20_000), (2, 20_000), (0, 20_002), (2, 20_000)]
+    found = neighbours.nearest(frame, frame.where("vec_id = 20000")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [20_001, 20_003, 20_002]
+
+
 def test_embedding_links_equal_a_comparison_of_all_pairs(spark, vectors):
     rows = {r.vec_id: r for r in embedding_dedup.near_duplicates(_frame(spark, vectors)).collect()}
     linked = _cosines(vectors) >= 0.95
