@@ -42,8 +42,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), tokenizer_path()).drop("text")
+    """Token ids of every document, the text they decode to, and its ``position`` in training.
+
+    The stored mix is sorted from file to file and within each, so the number of
+    a row's file and its place there give the order.
+    """
+    part = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).cast("long")
+    position = (F.shiftleft(part, 40) + F.col("_metadata.row_index")).alias("position")
+    encoded = bpe.encode(docs.select("doc_id", "source", "text", position), tokenizer_path()).drop("text")
     return bpe.decode(encoded, tokenizer_path()).withColumn("n_tokens", F.size("token_ids"))
 
 
