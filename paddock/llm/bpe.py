@@ -23,8 +23,10 @@ from pyspark.sql import types as T
 
 from paddock.llm.batches import text_of, with_columns
 
+# What a memo may hold before it starts anew: chunks, and letters of chunks or words.
 MEMO = 300_000
-AT_ONCE = 50_000
+MOST_LETTERS = 4_000_000
+AT_ONCE = 5_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -43,11 +45,13 @@ class Memo:
 
     def __init__(self):
         self.number: dict[str, int] = {}
+        self.letters = 0
         self.values = np.zeros(0, np.int32)
         self.bounds = np.zeros(1, np.int64)
 
     def add(self, texts: list[str], values: np.ndarray, sizes: np.ndarray) -> None:
         self.number.update(zip(texts, range(len(self.number), len(self.number) + len(texts))))
+        self.letters += sum(map(len, texts))
         self.values = np.concatenate([self.values, values])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
@@ -87,8 +91,8 @@ class WordBpe:
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         # The vocabulary's own way to cut lower-cased text into words.
-        self.word = regex.compile(
-            r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+        word = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+        self.word, self.word_or_edge = regex.compile(word), regex.compile(word + r"|\n")
         self.blank = regex.compile(r"\p{White_Space}+")
         self.special_text = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
         self.forget()
@@ -109,10 +113,24 @@ class WordBpe:
         return out + self._plain(text[at:])
 
     def _plain(self, text: str) -> list[str]:
+        return self.word.findall(self._lower(text))
+
+    @staticmethod
+    def _lower(text: str) -> str:
         if not text.isascii():
             # Letters are lowered one by one: no special form for a final sigma.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.word.findall(text.lower())
+        return text.lower()
+
+    def split_each(self, chunks: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words of texts without white space, end to end, and how many each has."""
+        together = "\n".join(chunks)
+        if not chunks or self.special_text.search(together):
+            split = [self.split(c) for c in chunks]
+            return [w for s in split for w in s], np.array([len(s) for s in split], np.int64)
+        found = self.word_or_edge.findall(self._lower(together))
+        edges = np.array([-1, *(i for i, w in enumerate(found) if w == "\n"), len(found)], np.int64)
+        return [w for w in found if w != "\n"], np.diff(edges) - 1
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -124,15 +142,17 @@ class WordBpe:
         coded = chunks.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [c for c in distinct if c not in self.chunks.number]
-        if len(self.chunks.number) + len(new) > MEMO:
+        if self.words.letters > MOST_LETTERS:
             self.forget()
             new = distinct
-        split = [self.split(c) for c in new]
-        words = list(dict.fromkeys(w for s in split for w in s if w not in self.words.number))
+        elif self.chunks.letters > MOST_LETTERS or len(self.chunks.number) + len(new) > MEMO:
+            self.chunks = Memo()  # words cost more to merge anew than chunks to cut
+            new = distinct
+        split, sizes = self.split_each(new)
+        words = list(dict.fromkeys(w for w in split if w not in self.words.number))
         for at in range(0, len(words), AT_ONCE):
             self._learn(words[at:at + AT_ONCE])
-        self.chunks.add(new, self.words.rows([w for s in split for w in s]).astype(np.int32),
-                        np.array([len(s) for s in split], np.int64))
+        self.chunks.add(new, self.words.rows(split).astype(np.int32), sizes)
         words, per_chunk = self.chunks.take(self.chunks.rows(distinct)[coded.indices.to_numpy()])
         ids, per_word = self.words.take(words)
         firsts = np.concatenate([[0], np.cumsum(chunks.value_lengths().to_numpy().astype(np.int64))])

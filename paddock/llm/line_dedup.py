@@ -19,6 +19,7 @@ from paddock.scratch import ScratchTables
 
 BUCKETS = 1 << 16
 SMALL = 1_000_000
+LONG = 48
 PLACE = ["_k", "_h", "_n"]
 
 
@@ -85,30 +86,42 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.posexplode("prefix").alias("at", "word")).drop("prefix")
 
 
-def _side_by_side(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs p with the words of both their sets, x and y; the sets are shuffled once for the two joins."""
-    x, y = sets.alias("x"), sets.alias("y")
-    return (pairs.alias("p").join(x, F.col("p.set") == F.col("x.set"))
-            .join(y, F.col("p.other") == F.col("y.set")))
+def _partnered(sets: DataFrame, alike: Column) -> DataFrame:
+    """The sets for which another one shares a word of the prefix and is ``alike``."""
+    light = _postings(sets.drop("first", "copies"))
+    a, b = light.alias("a"), light.alias("b")
+    return a.join(b, (F.col("a.set") != F.col("b.set")) & alike, "left_semi").select("set").distinct()
+
+
+def _part(words: Column) -> Column:
+    """A quarter of a long line's words, as their top 15 bits; NULL for a shorter line.
+
+    Sets differ by at least as many words as any part of them does, and words
+    that fall together only make sets look closer. The parities of long lines
+    differ in half their bits whatever the lines say; a part tells them apart.
+    """
+    some = F.filter(words, lambda h: h.bitwiseAND(F.lit(3)) == 0)
+    return F.when(F.size(words) >= LONG, F.array_distinct(F.transform(some, lambda h: F.shiftright(h, 49).cast("short"))))
+
+
+def _parts_allow(threshold: float) -> Column:
+    """Whether the parts of postings a and b leave room for the threshold."""
+    a, b, sizes = F.col("a.part"), F.col("b.part"), F.col("a.size") + F.col("b.size")
+    differ = F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b))
+    return a.isNull() | b.isNull() | _enough((sizes - differ) / 2, sizes, threshold)
 
 
 def _verified(later: DataFrame, earlier: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
-    """The sets of the first postings that are similar to an earlier set of the second."""
-    a, b = later.alias("a"), earlier.alias("b")
-    pairs = (a.join(b, (F.col("a.first") > F.col("b.first")) & _may_match(threshold))
+    """The sets of the first postings that are similar to an earlier set of the second.
+
+    The join's own condition turns away all pairs but those that are similar or
+    nearly so; only these fetch their words.
+    """
+    a, b, x, y = later.alias("a"), earlier.alias("b"), full.alias("x"), full.alias("y")
+    pairs = (a.join(b, (F.col("a.first") > F.col("b.first")) & _may_match(threshold) & _parts_allow(threshold))
              .select(F.col("a.set").alias("set"), F.col("b.set").alias("other")).distinct())
     shared = F.size(F.array_intersect("x.words", "y.words"))
-    # Sets differ by at least as many words as any part of them does. A quarter of the words
-    # rules out nearly all pairs of long lines, so that few carry all words through a shuffle.
-    # Their top 15 bits will do: words that fall together only make sets look closer.
-    part = F.filter("words", lambda h: h.bitwiseAND(F.lit(3)) == 0)
-    quarter = full.select("set", F.size("words").alias("size"), F.array_distinct(
-        F.transform(part, lambda h: F.shiftright(h, 49).cast("short"))).alias("words"))
-    sizes = F.col("x.size") + F.col("y.size")
-    differ = F.size("x.words") + F.size("y.words") - 2 * shared
-    close = (_side_by_side(pairs, quarter).where(_enough((sizes - differ) / 2, sizes, threshold))
-             .select("p.set", "p.other"))
-    return (_side_by_side(close, full)
+    return (pairs.alias("p").join(x, F.col("p.set") == F.col("x.set")).join(y, F.col("p.other") == F.col("y.set"))
             .where(_enough(shared, F.size("x.words") + F.size("y.words"), threshold))
             .select("p.set").distinct())
 
@@ -138,11 +151,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = scratch.keep(sets.groupBy("set").agg(
         F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("copies"), *same), "first")
     # Sets with a possible partner: a light join over prefixes alone.
-    light = _postings(first.drop("first", "copies"))
-    a, b = light.alias("a"), light.alias("b")
-    possible = (a.join(b, (F.col("a.set") != F.col("b.set")) & _may_match(threshold), "left_semi")
-                .select("set").distinct())
-    possible = scratch.keep(possible, "possible")
+    possible = scratch.keep(_partnered(first, _may_match(threshold)), "possible")
     likely = scratch.keep(first.drop("copies").join(broadcast_if_small(possible, SMALL), "set"), "likely")
     # Their words in full, to check the similarity itself.
     places = likely.select("set", "first.*")
@@ -150,10 +159,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     here = (F.col("l._k").eqNullSafe(F.col("p._k"))  # a document's key may be NULL
             & (F.col("l._h") == F.col("p._h")) & (F.col("l._n") == F.col("p._n")))
     full = scratch.keep(line.join(place, here).select("set", _words(F.col("line")).alias("words")), "words")
+    # Long lines pass the light join by chance; a part of their words tells most of them apart.
+    parts = scratch.replace(likely.join(full.select("set", _part(F.col("words")).alias("part")), "set"), "likely")
+    near = scratch.keep(_partnered(parts, _may_match(threshold) & _parts_allow(threshold)), "near")
+    likely = scratch.replace(parts.join(broadcast_if_small(near, SMALL), "set"), "likely")
     # Most repeats already match the earliest set that has one of their words; only the
     # others are held against every earlier set.
     light = _postings(likely)
-    earliest = light.groupBy("word").agg(F.min(F.struct("first", "set", "size", "parity", "at")).alias("e"))
+    earliest = light.groupBy("word").agg(F.min_by(F.struct("first", "set", "size", "parity", "at", "part"),
+                                                  F.struct("first", "set")).alias("e"))
     matched = scratch.keep(_verified(light, earliest.select("word", "e.*"), full, threshold), "matched")
     rest = _postings(likely.join(matched, "set", "left_anti"))
     matched = matched.unionAll(scratch.keep(_verified(rest, light, full, threshold), "others"))
