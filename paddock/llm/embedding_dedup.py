@@ -93,8 +93,8 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", column: str = "embe
     matched = reduce(DataFrame.unionAll, [_linked(scratch, s, threshold) for s in sound.values()])
     lone = (rows.join(matched.select(F.col("id").alias("_id")).distinct(), F.col("id") == F.col("_id"), "left_anti")
             .select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")))
-    return matched.unionAll(lone).select(F.col("id").alias(key), "n_links", "component_id",
-                                         (F.col("id") == F.col("component_id")).alias("kept"))
+    return scratch.finish(matched.unionAll(lone).select(F.col("id").alias(key), "n_links", "component_id",
+                                                        (F.col("id") == F.col("component_id")).alias("kept")))
 
 
 def _linked(scratch: ScratchTables, sound: DataFrame, threshold: float) -> DataFrame:

@@ -176,7 +176,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     going = scratch.keep(copied.unionByName(matched, allowMissingColumns=True), "going")
     placed = sets.select(*PLACE, "set").join(broadcast_if_small(going, SMALL), "set")
     repeated = F.col("first").isNull() | (F.struct(*PLACE) != F.col("first"))
-    return scratch.keep(placed.where(repeated).select(*PLACE), "repeated")
+    return scratch.finish(placed.where(repeated).select(*PLACE))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -108,8 +108,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
         F.col(key).alias("id"), F.col(column).alias("v")), "v")
     rows, asked = pick(vectors), pick(queries)
     met = [n for n in rows if n in asked] or [next(iter(rows))]
-    return reduce(DataFrame.unionAll, [
-        _nearest(scratch, rows[n], asked.get(n, rows[n].limit(0)), k, key, recall, doubt) for n in met])
+    return scratch.finish(reduce(DataFrame.unionAll, [
+        _nearest(scratch, rows[n], asked.get(n, rows[n].limit(0)), k, key, recall, doubt) for n in met]))
 
 
 def _nearest(scratch: ScratchTables, rows: DataFrame, asked: DataFrame, k: int, key: str, recall: float,
