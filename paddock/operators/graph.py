@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         previous, state = state, _edge_state(current)
         if state == previous:
             break
-    return current.select(F.col("u").alias("node"), F.col("v").alias("component_id"))
+    return scratch.finish(current.select(F.col("u").alias("node"), F.col("v").alias("component_id")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
