@@ -23,7 +23,8 @@ def pieces(batch: pa.RecordBatch, most: int = PIECE_BYTES) -> Iterator[pa.Record
 
 
 def with_columns(df: DataFrame, fields: T.StructType,
-                 start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
+                 start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]],
+                 piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Append columns that Python computes from each piece of rows.
 
     ``start`` runs once in each task and returns the function that maps a
@@ -39,7 +40,7 @@ def with_columns(df: DataFrame, fields: T.StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, piece_bytes):
                 arrays = [piece.column(i) for i in kept_at] + list(compute(piece))
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
         # Workers stay for later tasks; what they no longer need goes back to the executor.

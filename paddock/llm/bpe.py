@@ -24,9 +24,11 @@ from pyspark.sql import types as T
 from paddock.llm.batches import text_of, with_columns
 
 # What a memo may hold before it starts anew: chunks, and letters of chunks or words.
-MEMO = 300_000
-MOST_LETTERS = 4_000_000
+MEMO = 150_000
+MOST_LETTERS = 2_000_000
 AT_ONCE = 5_000
+CHUNKS_AT_ONCE = 20_000
+PIECE = 1 << 20
 
 
 def byte_letters() -> dict[int, str]:
@@ -148,11 +150,13 @@ class WordBpe:
         elif self.chunks.letters > MOST_LETTERS or len(self.chunks.number) + len(new) > MEMO:
             self.chunks = Memo()  # words cost more to merge anew than chunks to cut
             new = distinct
-        split, sizes = self.split_each(new)
-        words = list(dict.fromkeys(w for w in split if w not in self.words.number))
-        for at in range(0, len(words), AT_ONCE):
-            self._learn(words[at:at + AT_ONCE])
-        self.chunks.add(new, self.words.rows(split).astype(np.int32), sizes)
+        for begin in range(0, len(new), CHUNKS_AT_ONCE):
+            some = new[begin:begin + CHUNKS_AT_ONCE]
+            split, sizes = self.split_each(some)
+            words = list(dict.fromkeys(w for w in split if w not in self.words.number))
+            for at in range(0, len(words), AT_ONCE):
+                self._learn(words[at:at + AT_ONCE])
+            self.chunks.add(some, self.words.rows(split).astype(np.int32), sizes)
         words, per_chunk = self.chunks.take(self.chunks.rows(distinct)[coded.indices.to_numpy()])
         ids, per_word = self.words.take(words)
         firsts = np.concatenate([[0], np.cumsum(chunks.value_lengths().to_numpy().astype(np.int64))])
@@ -245,7 +249,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
             return [bpe.encode(text_of(piece, text))]
         run.release = bpe.forget
         return run
-    return with_columns(docs, T.StructType().add(ids, T.ArrayType(T.IntegerType())), start)
+    return with_columns(docs, T.StructType().add(ids, T.ArrayType(T.IntegerType())), start, PIECE)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids",
@@ -260,4 +264,4 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids",
                 lists = pa.array([x or [] for x in lists.to_pylist()], pa.list_(pa.int32()))
             return [bpe.decode(lists)]
         return run
-    return with_columns(encoded, T.StructType().add(text, T.StringType()), start)
+    return with_columns(encoded, T.StructType().add(text, T.StringType()), start, PIECE)
