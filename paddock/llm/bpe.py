@@ -252,6 +252,21 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "toke
     return with_columns(docs, T.StructType().add(ids, T.ArrayType(T.IntegerType())), start, PIECE)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """Both at once, as ``encode`` and ``decode`` do it: a task then needs one Python worker, not two."""
+    def start():
+        bpe = load(tokenizer)
+
+        def run(piece):
+            lists = bpe.encode(text_of(piece, text))
+            return [lists, bpe.decode(lists)]
+        run.release = bpe.forget
+        return run
+    fields = T.StructType().add(ids, T.ArrayType(T.IntegerType())).add(decoded, T.StringType())
+    return with_columns(docs, fields, start, PIECE)
+
+
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids",
            text: str = "decoded") -> DataFrame:
     """Add the text that each array of token ids stands for; NULL arrays give empty text."""

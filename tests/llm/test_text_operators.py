@@ -24,6 +24,8 @@ ODD = ["", None, " ", "aaaaaaaaaaaa", "Don't STOP", "ΑΣ Σ.", "é １２ ½",
 def test_bpe_equals_the_tokenizers_library(spark):
     docs = spark.createDataFrame([(i, t, "s", "kept") for i, t in enumerate(ODD)], DOCS)
     rows = bpe.decode(bpe.encode(docs, VOCABULARY), VOCABULARY).orderBy("doc_id").collect()
+    at_once = bpe.encode_and_decode(docs, VOCABULARY).orderBy("doc_id").collect()
+    assert [(r.token_ids, r.decoded) for r in at_once] == [(r.token_ids, r.decoded) for r in rows]
     reference = Tokenizer.from_file(VOCABULARY)
     for row, text in zip(rows, ODD, strict=True):
         ids = reference.encode(text or "", add_special_tokens=False).ids
