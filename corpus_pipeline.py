@@ -49,8 +49,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     part = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).cast("long")
     position = (F.shiftleft(part, 40) + F.col("_metadata.row_index")).alias("position")
-    encoded = bpe.encode(docs.select("doc_id", "source", "text", position), tokenizer_path()).drop("text")
-    return bpe.decode(encoded, tokenizer_path()).withColumn("n_tokens", F.size("token_ids"))
+    tokens = bpe.encode_and_decode(docs.select("doc_id", "source", "text", position), tokenizer_path())
+    return tokens.drop("text").withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
