@@ -43,35 +43,28 @@ RESULTS_KEYED_COLUMNS = (
     ("fastestLapSpeed", "fastest_lap_speed"), ("statusId", "status_id"))
 
 
-def orphan_counts(child: DataFrame, checks: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
-    """Orphan rows of one child table for several references, in one scan.
-
-    Each check is (child column, parent table, parent id column, check name).
-    The child is scanned once: it is left-joined to each parent's distinct
-    ids (a dimension-sized side that Spark broadcasts when its measured size
-    allows), and a row whose id is NULL or unmatched counts for that check.
-    Copies of child rows count as delivered.
-    """
-    rows = child.select(*{c for c, _, _, _ in checks})
-    counts = []
-    for i, (child_col, parent, parent_col, name) in enumerate(checks):
-        ids = (parent.select(F.col(parent_col).alias(f"_pid{i}")).distinct()
-               .withColumn(f"_hit{i}", F.lit(True)))
-        rows = rows.join(ids, F.col(child_col) == F.col(f"_pid{i}"), "left")
-        counts.append(F.count_if(F.col(f"_hit{i}").isNull()).alias(f"_n{i}"))
-    totals = rows.agg(*counts)
-    pairs = ", ".join(f"'{name}', _n{i}" for i, (_, _, _, name) in enumerate(checks))
-    return totals.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, orphan_rows)")
-
-
 def referential_orphans(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """One row per reference check with its number of orphan rows."""
+    """One row per reference check with its number of orphan rows, as delivered.
+
+    Every table is read once, and its rows are counted for each id before
+    anything is shuffled. The ids of all parents then meet the counts in one join.
+    """
     feed = Feed(spark, feed_dir)
-    by_child: dict[str, list] = {}
-    for c, cc, p, pc in REFERENCE_CHECKS:
-        by_child.setdefault(c, []).append((cc, feed.table(p), pc, f"{c}.{cc}"))
-    parts = [orphan_counts(feed.table(child), checks) for child, checks in by_child.items()]
-    return reduce(DataFrame.unionByName, parts)
+    parents = list(dict.fromkeys((p, pc) for _, _, p, pc in REFERENCE_CHECKS))
+    numbered = list(enumerate(REFERENCE_CHECKS))
+
+    def references(child: str) -> DataFrame:
+        return feed.table(child).select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("check"), F.lit(parents.index((p, pc))).alias("parent"), F.col(cc).alias("id"))
+            for i, (c, cc, p, pc) in numbered if c == child])))
+
+    counts = (reduce(DataFrame.unionByName, map(references, dict.fromkeys(c for c, _, _, _ in REFERENCE_CHECKS)))
+              .groupBy("check", "parent", "id").agg(F.count(F.lit(1)).alias("rows")))
+    known = reduce(DataFrame.unionByName, [
+        feed.table(p).select(F.lit(i).alias("parent"), F.col(pc).alias("id")) for i, (p, pc) in enumerate(parents)])
+    orphans = counts.join(known, ["parent", "id"], "left_anti").groupBy("check").agg(F.sum("rows").alias("rows"))
+    names = spark.createDataFrame([(i, f"{c}.{cc}") for i, (c, cc, _, _) in numbered], "check int, check_name string")
+    return names.join(orphans, "check", "left").select("check_name", F.coalesce("rows", F.lit(0)).alias("orphan_rows"))
 
 
 def results_keyed(results_raw: DataFrame) -> DataFrame:

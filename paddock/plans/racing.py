@@ -1,11 +1,11 @@
 """Lap, pit-stop and qualifying analytics.
 
-Redelivered rows are removed first (each lap, stop or qualifying entry
-counts once; arrival order plays no part). Windows are partitioned by race
-and driver, or by race and lap, so a window partition holds one driver's
-race or one lap of one race -- never a whole race or driver history. Minima
-are found with an aggregate (partial, then final) and joined back on the
-race *and* the time, which spreads a large race over many join keys.
+Each lap, stop or qualifying entry counts once, however often it was
+delivered; arrival order plays no part. Rows are dealt out by race and driver,
+and copies fall together there, so that later steps for each driver need no
+further shuffle. Windows hold one driver's race or one lap of one race --
+never a whole race or driver history. Minima are the same with copies, so
+they are found first, and only the few rows that reach them are cleared of copies.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import duration_ms, lap_time_ms
 from paddock.plans.feed_tables import feed_table, races_table
+from paddock.plans.timing import ENTRY, by_entry
 
 
-def _laps(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return feed_table(spark, feed_dir, "lap_times", once=True)
+def _laps(spark: SparkSession, feed_dir: str, *values: str) -> DataFrame:
+    """Each driver's laps of a race in one place, once each, with the values asked for."""
+    return by_entry(feed_table(spark, feed_dir, "lap_times").select(*ENTRY, "lap", *values))
 
 
 def rows_at_minimum(df: DataFrame, group: list[str], value: str) -> DataFrame:
@@ -33,22 +35,22 @@ def rows_at_minimum(df: DataFrame, group: list[str], value: str) -> DataFrame:
 
 def fastest_lap_per_race(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The fastest lap(s) of each race, with driver and lap number."""
-    laps = _laps(spark, feed_dir).select("race_id", "driver_id", "lap", "milliseconds")
-    return rows_at_minimum(laps, ["race_id"], "milliseconds")
+    laps = feed_table(spark, feed_dir, "lap_times").select(*ENTRY, "lap", "milliseconds")
+    return rows_at_minimum(laps, ["race_id"], "milliseconds").distinct()
 
 
 def circuit_lap_record(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The all-time fastest lap(s) at each circuit id."""
     races = races_table(spark, feed_dir).select("race_id", "circuit_id", "race_year")
-    laps = (_laps(spark, feed_dir).join(races, "race_id", "inner")
+    laps = (feed_table(spark, feed_dir, "lap_times").join(races, "race_id", "inner")
             .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds"))
-    return rows_at_minimum(laps, ["circuit_id"], "milliseconds")
+    return rows_at_minimum(laps, ["circuit_id"], "milliseconds").distinct()
 
 
 def driver_race_lap_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Laps completed, total, best and mean lap time per driver and race."""
-    return _laps(spark, feed_dir).groupBy("race_id", "driver_id").agg(
-        F.count_distinct("lap").alias("laps"),
+    return _laps(spark, feed_dir, "milliseconds").groupBy(*ENTRY).agg(
+        F.count(F.lit(1)).alias("laps"),
         F.sum("milliseconds").alias("total_ms"),
         F.min("milliseconds").alias("best_ms"),
         F.avg("milliseconds").alias("mean_ms"))
@@ -56,7 +58,7 @@ def driver_race_lap_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def lap_position_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Places gained on each lap versus the same driver's previous lap."""
-    laps = _laps(spark, feed_dir)
+    laps = _laps(spark, feed_dir, "position")
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap")
     prev = F.when(F.lag("lap").over(w) == F.col("lap") - 1, F.lag("position").over(w))
     return (laps.select("race_id", "driver_id", "lap", "position", prev.alias("prev_position"))
@@ -65,7 +67,7 @@ def lap_position_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def gap_to_leader(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Elapsed race time and gap to the leader at the end of every lap."""
-    laps = _laps(spark, feed_dir)
+    laps = _laps(spark, feed_dir, "milliseconds")
     so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     elapsed = laps.select(
@@ -78,9 +80,9 @@ def gap_to_leader(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def pit_stop_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stops, total and longest stop time per driver and race."""
-    stops = feed_table(spark, feed_dir, "pit_stops", once=True)
-    return stops.groupBy("race_id", "driver_id").agg(
-        F.count_distinct("stop").alias("stops"),
+    stops = by_entry(feed_table(spark, feed_dir, "pit_stops").select(*ENTRY, "stop", "milliseconds"))
+    return stops.groupBy(*ENTRY).agg(
+        F.count(F.lit(1)).alias("stops"),
         F.sum("milliseconds").alias("total_ms"),
         F.max("milliseconds").alias("longest_ms"))
 
@@ -110,7 +112,7 @@ def lap_time_percentiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     a race, not its row count, and a large race is pre-aggregated on every
     task before the shuffle. Interpolation is linear between neighbours.
     """
-    laps = _laps(spark, feed_dir).where(F.col("milliseconds").isNotNull())
+    laps = _laps(spark, feed_dir, "milliseconds").where(F.col("milliseconds").isNotNull())
     agg = laps.groupBy("race_id").agg(
         F.count(F.lit(1)).alias("laps"),
         F.percentile(F.col("milliseconds"), [0.5, 0.9]).alias("_p"))
@@ -212,7 +214,7 @@ def lap_time_forecast(spark: SparkSession, feed_dir: str, recent_laps: int = 5)
     places. There is a row for every lap from the second on, and one for the
     lap after the last known one, whose time is still NULL.
     """
-    laps = _laps(spark, feed_dir).select("race_id", "driver_id", "lap", "position", "milliseconds")
+    laps = _laps(spark, feed_dir, "position", "milliseconds")
     stops = (feed_table(spark, feed_dir, "pit_stops", once=True)
              .select("race_id", "driver_id", "lap").distinct().withColumn("_stop", F.lit(True)))
     w = Window.partitionBy("race_id", "driver_id").orderBy("lap")

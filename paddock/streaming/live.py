@@ -210,3 +210,44 @@ def pit_stop_counts(spark: SparkSession, source_dir: str, table_path: str,
                           max_files_per_trigger).awaitTermination()
     board = stop_counts(feed_stream(spark, source_dir, "pit_stops"))
     return read_current(spark, table_path, board.schema, ["race_id"])
+
+
+# --- live pit board: places lost -----------------------------------------------------------
+
+STOP_KEY = ["race_id", "driver_id", "stop"]
+
+
+def places_around_stops(stops: DataFrame, laps: DataFrame) -> DataFrame:
+    """Each pit stop with the driver's position on the lap before and the lap after.
+
+    A lap's position goes to the laps on both sides of it, where a stop may have
+    been made. Stops and positions meet there whichever arrives first, and a
+    copy changes nothing; state holds a few numbers for each lap, and no join.
+    """
+    entry = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
+    nothing = F.lit(None).cast("int")
+    made = stops.select(*entry, "lap", "stop", nothing.alias("before"), nothing.alias("after"))
+    seen = laps.select(*entry, "position", F.inline(F.array(
+        F.struct((F.col("lap") + 1).alias("lap"), F.lit(True).alias("_next")),
+        F.struct((F.col("lap") - 1).alias("lap"), F.lit(False).alias("_next")))))
+    seen = seen.select("race_id", "driver_id", "lap", F.lit(None).cast("string").alias("stop"),
+                       F.when(F.col("_next"), F.col("position")).alias("before"),
+                       F.when(~F.col("_next"), F.col("position")).alias("after"))
+    around = made.unionByName(seen).groupBy("race_id", "driver_id", "lap").agg(
+        F.collect_set("stop").alias("stops"), F.max("before").alias("position_before"), F.max("after").alias("position_after"))
+    return around.select("race_id", "driver_id", F.explode("stops").alias("stop"), "lap", "position_before", "position_after",
+                         (F.col("position_after") - F.col("position_before")).alias("places_lost"))
+
+
+def start_pit_places(spark: SparkSession, stops_dir: str, laps_dir: str, table_path: str, checkpoint_path: str,
+                     max_files_per_trigger: int | None = None, processing_time: str | None = None) -> StreamingQuery:
+    board = places_around_stops(feed_stream(spark, stops_dir, "pit_stops", max_files_per_trigger),
+                                feed_stream(spark, laps_dir, "lap_times", max_files_per_trigger))
+    return _keyed_query(board, STOP_KEY, table_path, checkpoint_path, "pit_places", processing_time)
+
+
+def pit_places(spark: SparkSession, stops_dir: str, laps_dir: str, table_path: str, checkpoint_path: str,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    start_pit_places(spark, stops_dir, laps_dir, table_path, checkpoint_path, max_files_per_trigger).awaitTermination()
+    board = places_around_stops(feed_stream(spark, stops_dir, "pit_stops"), feed_stream(spark, laps_dir, "lap_times"))
+    return read_current(spark, table_path, board.schema, STOP_KEY)

@@ -56,15 +56,22 @@ def duck_rows(con, sql, skip=CLOCK_COLUMNS):
     return cols, [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 
 
+def _next_digit(a: tuple, b: tuple) -> bool:
+    return all(x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1.1e-6)
+               for x, y in zip(a, b, strict=True))
+
+
 def assert_same(df, con, sql, ordered_by=None):
     """Same column names, same multiset of rows; optionally the same order of a key."""
     scols, srows = spark_rows(df)
     dcols, drows = duck_rows(con, sql)
     assert scols == dcols, (scols, dcols)
     assert len(srows) == len(drows), (len(srows), len(drows))
-    diff_s = Counter(srows) - Counter(drows)
-    diff_d = Counter(drows) - Counter(srows)
-    assert not diff_s and not diff_d, (list(diff_s.items())[:5], list(diff_d.items())[:5])
+    # Equal numbers may round to neighbouring digits; such rows are left over on both sides.
+    order = lambda rows: sorted(rows.elements(), key=lambda row: [(v is not None, str(type(v)), v or 0) for v in row])
+    diff_s = order(Counter(srows) - Counter(drows))
+    diff_d = order(Counter(drows) - Counter(srows))
+    assert len(diff_s) == len(diff_d) and all(map(_next_digit, diff_s, diff_d)), (diff_s[:5], diff_d[:5])
     if ordered_by:
         i = scols.index(ordered_by)
         assert [r[i] for r in srows] == [r[i] for r in drows]

@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from paddock.plans import ingest, reports
+from paddock.plans import ingest, quality, racing, reports
 from paddock.plans.datasets import SPECS
 from paddock.sources.lake import Lake, read_snapshot
 
@@ -43,3 +43,19 @@ def test_standings_season_filter_is_pushed_below_the_rank(spark, sf_mid):
     window_at = plan.find("Window [")
     assert window_at >= 0
     assert "2020" in plan[window_at:], "the season filter should sit under the window"
+
+
+def _shuffles(df) -> int:
+    return _plan(df).count("Exchange hashpartitioning")
+
+
+def test_laps_are_shuffled_once_for_each_driver(spark, sf_mid):
+    for job in (racing.driver_race_lap_stats, racing.lap_position_changes, racing.pit_stop_summary):
+        assert _shuffles(job(spark, sf_mid)) == 1, job.__name__
+    assert _shuffles(racing.gap_to_leader(spark, sf_mid)) == 2  # by driver, then by lap
+
+
+def test_references_are_counted_before_they_are_shuffled(spark, sf_mid):
+    plan = _plan(quality.referential_orphans(spark, sf_mid))
+    shuffled = plan[plan.index("Exchange hashpartitioning(check"):]
+    assert "partial_count(1)" in shuffled.split("Union")[0]

@@ -139,3 +139,21 @@ def test_merged_versions_hold_the_same_rows(spark, scratch, monkeypatch):
     board = live.live_positions(spark, src, table, f"{scratch}/ck", max_files_per_trigger=1)
     assert sorted(map(tuple, board.collect())) == [(1, 0, 9, 9), (1, 1, 10, 10), (1, 2, 11, 11)]
     assert len(os.listdir(f"{table}/_versions")) < 9
+
+
+@pytest.mark.parametrize("stops_first", [False, True])
+def test_pit_board_fills_in_whichever_feed_is_ahead(spark, scratch, stops_first):
+    stops, laps = f"{scratch}/stops", f"{scratch}/laps"
+    made = [(1, 7, "1", 2, "13:00:00", "22.000", 22000), (1, 7, "2", 3, "13:01:00", "20.000", 20000),
+            (1, 8, "1", 1, "13:00:00", "24.000", 24000), (2, 9, "1", 5, "13:00:00", "24.000", 24000)]
+    timed = [(1, 7, lap, position, "\\N", None) for lap, position in ((1, 3), (2, 4), (3, 6), (4, None))] + [(1, 8, 2, 1, "\\N", None)]
+    feeds = [(laps, timed[:2], "lap_times"), (laps, timed[2:] + timed[:1], "lap_times"), (stops, made, "pit_stops")]
+    for folder in (stops, laps):
+        os.makedirs(folder)
+    for folder, rows, name in feeds[::-1] if stops_first else feeds:
+        _add_file(spark, folder, rows, name)
+        board = live.pit_places(spark, stops, laps, f"{scratch}/board", f"{scratch}/ck")
+    _add_file(spark, stops, made[:2], "pit_stops")  # copies
+    board = live.pit_places(spark, stops, laps, f"{scratch}/board", f"{scratch}/ck")
+    assert sorted(map(tuple, board.collect())) == [(1, 7, "1", 2, 3, 6, 3), (1, 7, "2", 3, 4, None, None),
+                                                   (1, 8, "1", 1, None, 1, None), (2, 9, "1", 5, None, None, None)]
