@@ -191,11 +191,12 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     gone = repeated.groupBy("_k", "_h").agg(F.collect_set("_n").alias("_gone"))
     if repeated.count() <= SMALL:  # then so are its arrays together
         gone = F.broadcast(gone)
-    lines = F.split(f"doc_{text}", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    rest = F.array_join(F.transform(F.array_sort(left), lambda i: F.get(lines, i)), "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    rest = F.array_join(F.transform(F.array_sort(left), lambda i: F.get("_lines", i)), "\n")
     own = docs.select([F.col(c).alias(f"doc_{c}") for c in docs.columns])  # no name of theirs is one of ours
     joined = own.join(gone, F.col(f"doc_{key}").eqNullSafe(F.col("_k")) & (F.xxhash64(f"doc_{text}") == F.col("_h")), "left")
+    # Split in a step of its own: within the expression above, each line would split its whole text again.
+    joined = joined.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(f"doc_{text}", "\n", -1)))
     kept = [(F.when(F.col("_gone").isNull(), F.col(f"doc_{c}")).otherwise(rest) if c == text else F.col(f"doc_{c}")).alias(c)
             for c in docs.columns if c.lower() != "lines_removed"]
     return joined.select(*kept, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("lines_removed"))
