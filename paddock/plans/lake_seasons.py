@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from paddock.plans.datasets import SPECS, to_processed, without_lineage
 from paddock.plans.marts import CONSTRUCTOR_STANDINGS_SCHEMA, DRIVER_STANDINGS_SCHEMA, RACE_RESULTS_SCHEMA
 from paddock.plans.reports import CONSTRUCTOR_STANDINGS_SQL, DRIVER_STANDINGS_SQL, RACE_RESULTS_SQL
-from paddock.sources.feed import read_raw, scan_parquet_partitioned
+from paddock.sources.feed import read_raw
 from paddock.sources.lake import Lake, read_snapshot, replace_partitions, write_snapshot
-from paddock.versions import live_folder
 
 
 def _stored(spark: SparkSession, lake: Lake, name: str, predicate) -> DataFrame:
     """The rows of a partitioned processed table in the folders that ``predicate`` selects."""
-    path = lake.processed_path(name)
-    return scan_parquet_partitioned(spark, live_folder(spark, path) or path, predicate, SPECS[name].schema)
+    return read_snapshot(spark, lake.processed_path(name), SPECS[name].schema).where(predicate)
 
 
 def _season_races(spark: SparkSession, lake: Lake, seasons: Sequence[int]) -> DataFrame:

@@ -162,3 +162,20 @@ def test_a_failed_load_leaves_the_old_table_readable(spark, scratch):
     # A reader who began before a later load still finds its rows, and a table may be built from itself.
     write_snapshot(read_snapshot(spark, table).where("id < 2"), table)
     assert (before.count(), read_snapshot(spark, table).count()) == (5, 2)
+
+
+def test_a_folder_per_race_holds_one_file_and_keeps_every_row(spark, scratch):
+    rows = spark.range(30_000).selectExpr("id AS result_id", "nullif(id % 3, 2) * 7 AS race_id", "current_timestamp() AS at")
+    rows = rows.localCheckpoint()
+    write_snapshot(rows, scratch, ["race_id"])
+    folder = live_folder(spark, scratch)
+    assert {name: os.listdir(f"{folder}/{name}") for name in os.listdir(folder)} == {
+        f"race_id={key}": ["part-0.parquet"] for key in ("0", "7", "__HIVE_DEFAULT_PARTITION__")}
+    stored = read_snapshot(spark, scratch, rows.schema).select(*rows.columns)
+    assert stored.count() == 30_000 and not rows.exceptAll(stored).count()
+
+
+def test_an_empty_partitioned_table_reads_as_no_rows(spark, scratch):
+    rows = spark.createDataFrame([], "result_id long, race_id long")
+    write_snapshot(rows, scratch, ["race_id"])
+    assert read_snapshot(spark, scratch, rows.schema).count() == 0
