@@ -16,7 +16,7 @@ available, stops, and returns the resulting table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -220,23 +220,25 @@ STOP_KEY = ["race_id", "driver_id", "stop"]
 def places_around_stops(stops: DataFrame, laps: DataFrame) -> DataFrame:
     """Each pit stop with the driver's position on the lap before and the lap after.
 
-    A lap's position goes to the laps on both sides of it, where a stop may have
-    been made. Stops and positions meet there whichever arrives first, and a
-    copy changes nothing; state holds a few numbers for each lap, and no join.
+    State is one row for each driver in a race: the stops made and the laps
+    driven, each lap and its position in one number. Stops and laps thus meet
+    whichever arrives first, and a copy changes nothing.
     """
     entry = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
-    nothing = F.lit(None).cast("int")
-    made = stops.select(*entry, "lap", "stop", nothing.alias("before"), nothing.alias("after"))
-    seen = laps.select(*entry, "position", F.inline(F.array(
-        F.struct((F.col("lap") + 1).alias("lap"), F.lit(True).alias("_next")),
-        F.struct((F.col("lap") - 1).alias("lap"), F.lit(False).alias("_next")))))
-    seen = seen.select("race_id", "driver_id", "lap", F.lit(None).cast("string").alias("stop"),
-                       F.when(F.col("_next"), F.col("position")).alias("before"),
-                       F.when(~F.col("_next"), F.col("position")).alias("after"))
-    around = made.unionByName(seen).groupBy("race_id", "driver_id", "lap").agg(
-        F.collect_set("stop").alias("stops"), F.max("before").alias("position_before"), F.max("after").alias("position_after"))
-    return around.select("race_id", "driver_id", F.explode("stops").alias("stop"), "lap", "position_before", "position_after",
-                         (F.col("position_after") - F.col("position_before")).alias("places_lost"))
+    made = stops.select(*entry, F.struct("stop", "lap").alias("made"), F.lit(None).cast("long").alias("driven"))
+    driven = F.shiftleft(F.col("lap").cast("long"), 32).bitwiseOR(F.col("position").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    seen = laps.select(*entry, F.lit(None).cast(made.schema["made"].dataType).alias("made"), driven.alias("driven"))
+    drives = (made.unionByName(seen).groupBy("race_id", "driver_id")
+              .agg(F.collect_set("made").alias("stops"), F.collect_set("driven").alias("laps")))
+
+    def position(lap: Column) -> Column:
+        found = F.array_max(F.filter("laps", lambda driven: F.shiftright(driven, 32) == lap))
+        return F.shiftright(F.shiftleft(found, 32), 32).cast("int")
+
+    around = drives.select("race_id", "driver_id", "laps", F.inline("stops")).select(
+        "race_id", "driver_id", "stop", "lap", position(F.col("lap") - 1).alias("position_before"),
+        position(F.col("lap") + 1).alias("position_after"))
+    return around.withColumn("places_lost", F.col("position_after") - F.col("position_before"))
 
 
 def start_pit_places(spark: SparkSession, stops_dir: str, laps_dir: str, table_path: str, checkpoint_path: str,

@@ -157,3 +157,14 @@ def test_pit_board_fills_in_whichever_feed_is_ahead(spark, scratch, stops_first)
     board = live.pit_places(spark, stops, laps, f"{scratch}/board", f"{scratch}/ck")
     assert sorted(map(tuple, board.collect())) == [(1, 7, "1", 2, 3, 6, 3), (1, 7, "2", 3, 4, None, None),
                                                    (1, 8, "1", 1, None, 1, None), (2, 9, "1", 5, None, None, None)]
+
+
+def test_pit_board_keeps_one_row_of_state_for_each_driver_in_a_race(spark, scratch):
+    stops, laps = f"{scratch}/stops", f"{scratch}/laps"
+    for folder in (stops, laps):
+        os.makedirs(folder)
+    _add_file(spark, laps, [(1, driver, lap, 1, "1:30.0", 90000) for driver in (7, 8) for lap in range(1, 30)], "lap_times")
+    _add_file(spark, stops, [(1, 7, "1", 2, "13:00:00", "22.0", 22000)], "pit_stops")
+    query = live.start_pit_places(spark, stops, laps, f"{scratch}/board", f"{scratch}/ck")
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 2
