@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from paddock.scratch import ScratchTables
 from paddock.session import ensure_reliable_checkpoints
 
+# Two numbers for each of so many drivers take a few dozen MB in a task.
+BROADCAST_ROWS = 1_000_000
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round's state in the checkpoint folder (reliable)."""
@@ -96,11 +99,13 @@ def finished_ahead_scores(classified: DataFrame, damping: float = 0.85, tol: flo
     Every result a sends weight 1 to every result b of the same race that
     finished strictly ahead of it; scores follow a damped random walk with
     dangling mass spread evenly. Per round, each result's inflow is the sum of
-    s(a)/W(a) over results behind it: a suffix sum over the race's positions,
-    computed on one row per (race, position), so a window partition holds
-    distinct positions, not results.
+    s(a)/W(a) over results behind it: a running sum from the back of the race.
+    Results are dealt out by race once and stay there; a round sends the few
+    numbers of each driver to them, and shuffles only sums for each driver.
     """
-    rows = _cut(classified.select("race_id", "driver_id", "position"))
+    tasks = int(classified.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = _cut(classified.select("race_id", "driver_id", "position").repartition(tasks, "race_id")
+                .sortWithinPartitions("race_id", F.desc("position")))
     per_pos = rows.groupBy("race_id", "position").agg(F.count(F.lit(1)).alias("_c"))
     ahead_w = (Window.partitionBy("race_id").orderBy("position")
                .rangeBetween(Window.unboundedPreceding, -1))
@@ -114,18 +119,15 @@ def finished_ahead_scores(classified: DataFrame, damping: float = 0.85, tol: flo
     scores = _cut(nodes.select("driver_id", F.lit(1.0 / n).alias("score")))
     dangling = scores.join(nodes, "driver_id").where(F.col("out_w") == 0) \
         .agg(F.sum("score")).first()[0] or 0.0
-    behind_w = (Window.partitionBy("race_id").orderBy("position")
-                .rangeBetween(1, Window.unboundedFollowing))
+    behind_w = (Window.partitionBy("race_id").orderBy(F.desc("position"))
+                .rangeBetween(Window.unboundedPreceding, -1))
     for _ in range(max_rounds):
         share = (scores.join(nodes, "driver_id")
                  .select("driver_id", F.when(F.col("out_w") > 0, F.col("score") / F.col("out_w"))
                          .otherwise(F.lit(0.0)).alias("_t")))
-        pushed = (rows.join(share, "driver_id").groupBy("race_id", "position")
-                  .agg(F.sum("_t").alias("_t")))
-        suffix = pushed.select("race_id", "position",
-                               F.coalesce(F.sum("_t").over(behind_w), F.lit(0.0)).alias("_in"))
-        inflow = (rows.join(suffix, ["race_id", "position"]).groupBy("driver_id")
-                  .agg(F.sum("_in").alias("_in")))
+        share = F.broadcast(share) if n <= BROADCAST_ROWS else share
+        inflow = (rows.join(share, "driver_id").select("driver_id", F.sum("_t").over(behind_w).alias("_in"))
+                  .groupBy("driver_id").agg(F.sum("_in").alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = _cut(nodes.join(inflow, "driver_id", "left").select(
             "driver_id", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("score"),
