@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.datasets import SPECS, to_processed
 from paddock.sources.feed import read_raw
-from paddock.sources.lake import Lake, read_files, read_snapshot, stage_snapshot
+from paddock.sources.lake import Lake, read_whole_files, read_whole_snapshot, stage_snapshot
 from paddock.sources.schemas import DATASETS
 from paddock.versions import VersionedTable
 
@@ -51,7 +51,8 @@ def audited_refresh(spark: SparkSession, lake: Lake, data_source: str = "refresh
             raw = read_raw(spark, lake.raw, name, lake.raw_layout)
             staged[name] = stage_snapshot(to_processed(name, raw, data_source, at), stores[name].path,
                                           SPECS[name].partition_by)
-        tables = {name: read_files(spark, stores[name].folder(staged[name]), SPECS[name].schema) for name in DATASETS}
+        tables = {name: read_whole_files(spark, stores[name].folder(staged[name]), SPECS[name].schema,
+                                         SPECS[name].partition_by) for name in DATASETS}
         audits = {name: bad_row_counts(name, tables).first() for name in DATASETS}
     except Exception:
         for name, version in staged.items():
@@ -64,7 +65,8 @@ def audited_refresh(spark: SparkSession, lake: Lake, data_source: str = "refresh
             stores[name].publish(staged[name])
         else:
             stores[name].discard(staged[name])
-        live = read_snapshot(spark, stores[name].path, SPECS[name].schema).select("data_source").first()
+        live = read_whole_snapshot(spark, stores[name].path, SPECS[name].schema,
+                                   SPECS[name].partition_by).select("data_source").first()
         report.append((name, rows, bad, passed, live.data_source if live else None))
     return spark.createDataFrame(report, "table_name string, row_count long, bad_rows long, published boolean, "
                                          "live_source string")

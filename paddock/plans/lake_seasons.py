@@ -17,7 +17,7 @@ from paddock.plans.datasets import SPECS, to_processed, without_lineage
 from paddock.plans.marts import CONSTRUCTOR_STANDINGS_SCHEMA, DRIVER_STANDINGS_SCHEMA, RACE_RESULTS_SCHEMA
 from paddock.plans.reports import CONSTRUCTOR_STANDINGS_SQL, DRIVER_STANDINGS_SQL, RACE_RESULTS_SQL
 from paddock.sources.feed import read_raw
-from paddock.sources.lake import Lake, read_snapshot, replace_partitions, write_snapshot
+from paddock.sources.lake import Lake, read_snapshot, read_whole_snapshot, replace_partitions, write_snapshot
 
 
 def _stored(spark: SparkSession, lake: Lake, name: str, predicate) -> DataFrame:
@@ -51,7 +51,8 @@ def reload_seasons(spark: SparkSession, lake: Lake, seasons: Sequence[int] = (20
 
 def stored_season_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Stored rows of races and results by season and source."""
-    races, results = (read_snapshot(spark, lake.processed_path(n), SPECS[n].schema) for n in ("races", "results"))
+    races, results = (read_whole_snapshot(spark, lake.processed_path(n), SPECS[n].schema, SPECS[n].partition_by)
+                      for n in ("races", "results"))
     season = races.select("race_id", "race_year").distinct()
     per_race = results.groupBy("race_id", "data_source").count()
     counts = [races.groupBy("race_year", "data_source").agg(F.count(F.lit(1)).alias("row_count")),

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import ingest
-from paddock.sources.lake import Lake, read_snapshot, write_snapshot
+from paddock.sources.lake import Lake, read_snapshot, read_whole_snapshot, replace_partitions, write_snapshot
 from paddock.versions import live_folder
 
 AT = dt.datetime(2024, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -175,6 +175,21 @@ def test_a_folder_per_race_holds_one_file_and_keeps_every_row(spark, scratch):
     assert stored.count() == 30_000 and not rows.exceptAll(stored).count()
 
 
+def test_a_whole_table_of_race_folders_is_read_by_few_tasks(spark, scratch):
+    rows = spark.range(3_000).selectExpr("id AS result_id", "nullif(id % 300, 2) AS race_id", "current_timestamp() AS at",
+                                         "if(id % 7 = 0, NULL, concat('é', id)) AS name").localCheckpoint()
+    write_snapshot(rows, scratch, ["race_id"])
+    # Folders replaced later are written by Spark, which stores times in another way.
+    replace_partitions(rows.where("race_id < 20"), scratch, ["race_id"])
+    stored = read_whole_snapshot(spark, scratch, rows.schema, ["race_id"])
+    assert stored.schema == rows.schema and not stored.inputFiles()
+    assert stored.count() == 3_000 and not rows.exceptAll(stored).count()
+    assert stored.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+    # Its size is unknown, so it is never taken for a table small enough to send to all tasks.
+    plan = spark.range(10**9).join(stored, F.col("id") == stored["race_id"])._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" not in plan
+
+
 def test_an_empty_partitioned_table_reads_as_no_rows(spark, scratch):
     rows = spark.createDataFrame([], "result_id long, race_id long")
     write_snapshot(rows, scratch, ["race_id"])
