@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from paddock.plans import ingest, quality, racing, reports
+from paddock.plans import ingest, quality, racing, reports, timing
 from paddock.plans.datasets import SPECS
 from paddock.sources.lake import Lake, read_snapshot
 
@@ -59,3 +59,10 @@ def test_references_are_counted_before_they_are_shuffled(spark, sf_mid):
     plan = _plan(quality.referential_orphans(spark, sf_mid))
     shuffled = plan[plan.index("Exchange hashpartitioning(check"):]
     assert "partial_count(1)" in shuffled.split("Union")[0]
+
+
+def test_more_laps_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timing, "ROWS_PER_TASK", 100)
+    laps = spark.range(3_000).selectExpr("id % 40 AS race_id", "id % 7 AS driver_id", "id AS lap")
+    each = timing.by_entry(laps, laps.limit(50))
+    assert each.rdd.getNumPartitions() >= 31 and each.count() == 3_000
