@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import duration_ms, lap_time_ms
 from paddock.plans.feed_tables import feed_table, races_table
-from paddock.plans.timing import ENTRY, by_entry
+from paddock.plans.timing import ENTRY, by_entry, tasks_for
 
 
-def _laps(spark: SparkSession, feed_dir: str, *values: str) -> DataFrame:
+def _laps(spark: SparkSession, feed_dir: str, *values: str, tasks: int | None = None) -> DataFrame:
     """Each driver's laps of a race in one place, once each, with the values asked for."""
-    return by_entry(feed_table(spark, feed_dir, "lap_times").select(*ENTRY, "lap", *values))
+    return by_entry(feed_table(spark, feed_dir, "lap_times").select(*ENTRY, "lap", *values), tasks=tasks)
 
 
 def rows_at_minimum(df: DataFrame, group: list[str], value: str) -> DataFrame:
@@ -67,7 +67,8 @@ def lap_position_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def gap_to_leader(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Elapsed race time and gap to the leader at the end of every lap."""
-    laps = _laps(spark, feed_dir, "milliseconds")
+    tasks = tasks_for(feed_table(spark, feed_dir, "lap_times"))
+    laps = _laps(spark, feed_dir, "milliseconds", tasks=tasks)
     so_far = (Window.partitionBy("race_id", "driver_id").orderBy("lap")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     elapsed = laps.select(
@@ -75,7 +76,7 @@ def gap_to_leader(spark: SparkSession, feed_dir: str) -> DataFrame:
         F.sum(F.coalesce(F.col("milliseconds").cast("bigint"), F.lit(0))).over(so_far)
         .alias("elapsed_ms"))
     same_lap = Window.partitionBy("race_id", "lap")
-    return elapsed.withColumn("gap_ms", F.col("elapsed_ms") - F.min("elapsed_ms").over(same_lap))
+    return elapsed.repartition(tasks, "race_id", "lap").withColumn("gap_ms", F.col("elapsed_ms") - F.min("elapsed_ms").over(same_lap))
 
 
 def pit_stop_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
