@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,6 +191,23 @@ def test_a_whole_table_of_race_folders_is_read_by_few_tasks(spark, scratch):
     assert "BroadcastHashJoin" not in plan
 
 
+def test_few_columns_of_race_folders_are_read_alone(spark, scratch):
+    rows = spark.range(900).selectExpr("id AS result_id", "nullif(id % 30, 2) AS race_id", "id * 2 AS points").localCheckpoint()
+    write_snapshot(rows, scratch, ["race_id"])
+    # Files lack this column, so a job that read it here would fail.
+    schema = rows.schema.add("missing", "string")
+    for columns in (["points", "race_id"], ["race_id"], ["points"]):
+        stored = read_whole_snapshot(spark, scratch, schema, ["race_id"], columns)
+        assert stored.columns == columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, rows.select(*columns).collect()))
+
+
+def test_files_of_few_rows_hold_no_dictionaries_or_statistics(spark, scratch):
+    write_snapshot(spark.range(20).selectExpr("id AS result_id", "id % 2 AS race_id"), scratch, ["race_id"])
+    column = pq.read_metadata(f"{live_folder(spark, scratch)}/race_id=1/part-0.parquet").row_group(0).column(0)
+    assert not column.has_dictionary_page and not column.is_stats_set
+
+
 def test_an_empty_partitioned_table_reads_as_no_rows(spark, scratch):
     rows = spark.createDataFrame([], "result_id long, race_id long")
     write_snapshot(rows, scratch, ["race_id"])
