@@ -52,7 +52,8 @@ def audited_refresh(spark: SparkSession, lake: Lake, data_source: str = "refresh
             staged[name] = stage_snapshot(to_processed(name, raw, data_source, at), stores[name].path,
                                           SPECS[name].partition_by)
         tables = {name: read_whole_files(spark, stores[name].folder(staged[name]), SPECS[name].schema,
-                                         SPECS[name].partition_by) for name in DATASETS}
+                                         SPECS[name].partition_by, [c for c in SPECS[name].schema.names if c in PARENTS])
+                  for name in DATASETS}
         audits = {name: bad_row_counts(name, tables).first() for name in DATASETS}
     except Exception:
         for name, version in staged.items():
@@ -66,7 +67,7 @@ def audited_refresh(spark: SparkSession, lake: Lake, data_source: str = "refresh
         else:
             stores[name].discard(staged[name])
         live = read_whole_snapshot(spark, stores[name].path, SPECS[name].schema,
-                                   SPECS[name].partition_by).select("data_source").first()
+                                   SPECS[name].partition_by, ["data_source"]).first()
         report.append((name, rows, bad, passed, live.data_source if live else None))
     return spark.createDataFrame(report, "table_name string, row_count long, bad_rows long, published boolean, "
                                          "live_source string")
