@@ -39,6 +39,9 @@ CONSTRUCTOR_STANDINGS_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t
     ("race_year", T.IntegerType()), ("team", T.StringType()),
     ("total_points", T.DoubleType()), ("wins", T.LongType()), ("rank", T.IntegerType()))])
 
+# What race results take from the processed results.
+RESULT_COLUMNS = ("race_id", "driver_id", "constructor_id", "grid", "fastest_lap_speed", "time", "points", "position")
+
 DRIVER_KEYS = ("race_year", "driver_name", "driver_nationality", "team")
 CONSTRUCTOR_KEYS = ("race_year", "team")
 
@@ -64,9 +67,7 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
     broadcast threshold, and adaptive execution re-plans (and splits skewed
     keys, such as a driver holding many results) at run time.
     """
-    res = results.select("race_id", "driver_id", "constructor_id", "grid",
-                         "fastest_lap_speed", F.col("time").alias("race_time"),
-                         "points", "position")
+    res = results.select(*RESULT_COLUMNS).withColumnRenamed("time", "race_time")
     lookup = race_lookup(races, circuits).withColumnRenamed("race_id", "l_race_id")
     drv = drivers.select(F.col("driver_id").alias("d_driver_id"),
                          F.col("name").alias("driver_name"),
@@ -127,7 +128,8 @@ def race_results_from_feed(spark: SparkSession, feed_dir: str,
 def build_race_results(spark: SparkSession, lake: Lake,
                        created_at: dt.datetime | None = None) -> DataFrame:
     """Rebuild the presentation race_results table from the processed zone."""
-    t = {n: read_whole_snapshot(spark, lake.processed_path(n), SPECS[n].schema, SPECS[n].partition_by)
+    t = {n: read_whole_snapshot(spark, lake.processed_path(n), SPECS[n].schema, SPECS[n].partition_by,
+                                RESULT_COLUMNS if n == "results" else None)
          for n in ("results", "races", "circuits", "drivers", "constructors")}
     out = race_results(t["results"], t["races"], t["circuits"], t["drivers"],
                        t["constructors"], created_at)
