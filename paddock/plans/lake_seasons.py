@@ -51,8 +51,9 @@ def reload_seasons(spark: SparkSession, lake: Lake, seasons: Sequence[int] = (20
 
 def stored_season_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Stored rows of races and results by season and source."""
-    races, results = (read_whole_snapshot(spark, lake.processed_path(n), SPECS[n].schema, SPECS[n].partition_by)
-                      for n in ("races", "results"))
+    races, results = (read_whole_snapshot(spark, lake.processed_path(n), SPECS[n].schema, SPECS[n].partition_by, columns)
+                      for n, columns in (("races", ["race_id", "race_year", "data_source"]),
+                                         ("results", ["race_id", "data_source"])))
     season = races.select("race_id", "race_year").distinct()
     per_race = results.groupBy("race_id", "data_source").count()
     counts = [races.groupBy("race_year", "data_source").agg(F.count(F.lit(1)).alias("row_count")),
