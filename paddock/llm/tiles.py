@@ -17,12 +17,15 @@ def tiled(rows: DataFrame, key: str, spread: Column, size: int = TILE) -> DataFr
     bucket, so that grouping by key and ``meet`` brings every two rows of a
     bucket together in groups of bounded size. Rows of one tile meet in the
     group where ``low`` equals ``high``, but also stand in others.
+
+    There may be nearly as many keys as rows, and random ones, whose size in a
+    shuffle says little of their size in memory: they are never broadcast.
     """
     crowded = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("tiles")).where("tiles > 1")
                .withColumn("tiles", F.ceil(F.col("tiles") / size).cast("int")))
     meets = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: F.struct(
         F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high")))
-    return (rows.join(crowded, key).withColumn("tile", F.pmod(spread, F.col("tiles")).cast("int"))
+    return (rows.join(crowded.hint("merge"), key).withColumn("tile", F.pmod(spread, F.col("tiles")).cast("int"))
             .withColumn("meet", F.explode(meets)).drop("tiles"))
 
 

@@ -39,7 +39,9 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     set shrinks to one star per component in a number of steps logarithmic in
     the longest chain; the loop ends when a step changes nothing. Minima are
     pre-aggregated before each shuffle, so a node with very many links is one
-    row there, and adaptive execution splits its side of the join.
+    row there, and adaptive execution splits its side of the join. Minima are
+    never broadcast: there is one for each node, and every step would leave its
+    copy in the driver's memory.
     """
     scratch = ScratchTables(edges.sparkSession, "components")
     ends = edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
@@ -60,13 +62,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
     upward = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
-    return upward.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return upward.join(lowest.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(lowest.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return lowest.select("u", F.col("m").alias("v")).unionAll(moved).distinct()
 
 

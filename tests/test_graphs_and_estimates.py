@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paddock.operators.graph import connected_components
+from paddock.llm.tiles import tiled
+from paddock.operators.graph import _large_star, _small_star, connected_components
 from paddock.plans import estimates, graphs, racing
 from paddock.sources.schemas import RAW_SCHEMAS
 from tests import oracle
@@ -131,3 +133,10 @@ def test_hot_drivers_report_every_heavy_driver(spark, sf_mid):
     got = {r.driver_id: r.share_estimate for r in estimates.approx_hot_drivers(spark, sf_mid).collect()}
     assert {d for d, s in shares.items() if s >= 0.01} <= set(got)
     assert all(shares[d] >= 0.009 and abs(got[d] - shares[d]) <= 0.001 for d in got)
+
+
+def test_sides_that_grow_with_the_graph_are_not_broadcast(spark, capsys):
+    edges = spark.range(3).selectExpr("id + 1 AS u", "id AS v")  # small enough for Spark to choose a broadcast
+    for joined in (_large_star(edges), _small_star(edges), tiled(edges, "v", F.col("u"))):
+        joined.explain()
+        assert "Broadcast" not in capsys.readouterr().out
