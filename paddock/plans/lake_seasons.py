@@ -17,7 +17,8 @@ from paddock.plans.datasets import SPECS, to_processed, without_lineage
 from paddock.plans.marts import CONSTRUCTOR_STANDINGS_SCHEMA, DRIVER_STANDINGS_SCHEMA, RACE_RESULTS_SCHEMA
 from paddock.plans.reports import CONSTRUCTOR_STANDINGS_SQL, DRIVER_STANDINGS_SQL, RACE_RESULTS_SQL
 from paddock.sources.feed import read_raw
-from paddock.sources.lake import Lake, read_snapshot, read_whole_snapshot, replace_partitions, write_snapshot
+from paddock.sources.lake import (Lake, read_chosen_snapshot, read_snapshot, read_whole_snapshot, replace_partitions,
+                                  write_snapshot)
 
 
 def _stored(spark: SparkSession, lake: Lake, name: str, predicate) -> DataFrame:
@@ -66,10 +67,13 @@ def stored_season_counts(spark: SparkSession, lake: Lake) -> DataFrame:
 def extract_seasons(spark: SparkSession, lake: Lake, path: str, seasons: Sequence[int] = (2017, 2019)) -> DataFrame:
     """Write the results of some seasons' races as a table of their own, with race name, season and circuit.
 
-    Only the folders of these seasons and races are read. Rows are neither
+    Only the folders of these seasons and races are read, and those of other
+    races not even listed where tasks can open folders by name. Rows are neither
     merged nor checked; a rerun replaces the extract.
     """
-    write_snapshot(season_extract(spark, lake, seasons), path)
+    results = read_chosen_snapshot(_season_races(spark, lake, seasons), lake.processed_path("results"),
+                                   SPECS["results"].schema, "race_id")
+    write_snapshot(_with_races(results, _season_races(spark, lake, seasons)), path)
     return read_snapshot(spark, path)
 
 
@@ -79,8 +83,14 @@ def season_extract(spark: SparkSession, lake: Lake, seasons: Sequence[int]) -> D
     The races found are few and small against the results, so they are sent to
     all tasks; their ids then select the folders of results to read.
     """
-    races = _season_races(spark, lake, seasons).select("race_year", "race_id", F.col("name").alias("race_name"), "circuit_id")
-    results = without_lineage(read_snapshot(spark, lake.processed_path("results"), SPECS["results"].schema))
+    return _with_races(read_snapshot(spark, lake.processed_path("results"), SPECS["results"].schema),
+                       _season_races(spark, lake, seasons))
+
+
+def _with_races(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The results of these races with race name, season and circuit."""
+    races = races.select("race_year", "race_id", F.col("name").alias("race_name"), "circuit_id")
+    results = without_lineage(results)
     columns = [c for c in results.columns if c != "race_id"]
     return (results.join(races, "race_id")
             .select("race_year", "race_id", "race_name", "circuit_id", *columns))

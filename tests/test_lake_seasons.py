@@ -9,6 +9,7 @@ import pytest
 from paddock.plans import audit, ingest, lake_seasons, reports
 from paddock.plans.championship import driver_team_history
 from paddock.plans.marts import build_constructor_standings, build_driver_standings, build_race_results
+from paddock.sources import lake as lake_module
 from paddock.sources.lake import Lake, read_snapshot
 from paddock.versions import live_folder
 from tests import oracle
@@ -61,6 +62,16 @@ def test_extract_reads_only_the_seasons_folders(spark, sf_small, scratch):
     assert "PartitionFilters: [race_year" in plan and "dynamicpruning" in plan
 
 
+def test_extract_does_not_list_the_folders_of_other_races(spark, sf_small, scratch, monkeypatch):
+    lake = _lake(sf_small, scratch)
+    for name in ("races", "results"):
+        ingest.load_dataset(spark, lake, name, load_time=AT)
+    listed, read = [], lake_module.read_files
+    monkeypatch.setattr(lake_module, "read_files", lambda spark, folder, *more: listed.append(folder) or read(spark, folder, *more))
+    lake_seasons.extract_seasons(spark, lake, f"{scratch}/extract", SEASONS)
+    assert listed and not [folder for folder in listed if folder.startswith(lake.processed_path("results"))]
+
+
 def test_review_needs_only_the_presentation_tables(spark, data_root, scratch):
     feed = f"{scratch}/raw"
     shutil.copytree(os.path.join(data_root, "odd"), feed)
